@@ -66,25 +66,31 @@ def distinct_tickers(raw: DataFrame) -> DataFrame:
     return staged_rows(raw).select("ticker").distinct()
 
 
-# Oracle for the staging view over a raw table named price_bars (DuckDB).
-STAGING_SQL = """
-WITH cleaned AS (
-  SELECT date AS price_date, upper(trim(ticker, ' ')) AS ticker,
-         open AS open_price, high AS high_price, low AS low_price, close AS close_price,
-         adj_close AS adj_close_price, CAST(volume AS DECIMAL(20,0)) AS volume,
-         extracted_at AS source_extracted_at, load_date AS warehouse_loaded_date,
-         source_file AS source_file_path
-  FROM price_bars
-  WHERE close IS NOT NULL AND ticker IS NOT NULL AND ticker <> '' AND date IS NOT NULL
-), ranked AS (
+# Oracle (DuckDB): filtered and cleaned raw rows of a table named price_bars.
+STAGED_ROWS_SQL = """
+SELECT date AS price_date, upper(trim(ticker, ' ')) AS ticker,
+       open AS open_price, high AS high_price, low AS low_price, close AS close_price,
+       adj_close AS adj_close_price, CAST(volume AS DECIMAL(20,0)) AS volume,
+       extracted_at AS source_extracted_at, load_date AS warehouse_loaded_date,
+       source_file AS source_file_path
+FROM price_bars
+WHERE close IS NOT NULL AND ticker IS NOT NULL AND ticker <> '' AND date IS NOT NULL
+"""
+
+# Oracle (DuckDB): latest delivery per key over a CTE named staged_rows.
+DEDUP_SQL = """
+SELECT price_date, ticker, open_price, high_price, low_price, close_price, adj_close_price,
+       volume, source_extracted_at, warehouse_loaded_date, source_file_path
+FROM (
   SELECT *, row_number() OVER (
       PARTITION BY ticker, price_date
       ORDER BY source_extracted_at DESC NULLS FIRST, warehouse_loaded_date DESC NULLS FIRST,
-               source_file_path DESC NULLS FIRST, open_price DESC, high_price DESC,
-               low_price DESC, close_price DESC, adj_close_price DESC, volume DESC) AS rn
-  FROM cleaned
-)
-SELECT price_date, ticker, open_price, high_price, low_price, close_price, adj_close_price,
-       volume, source_extracted_at, warehouse_loaded_date, source_file_path
-FROM ranked WHERE rn = 1
+               source_file_path DESC NULLS FIRST, open_price DESC NULLS LAST,
+               high_price DESC NULLS LAST, low_price DESC NULLS LAST,
+               close_price DESC NULLS LAST, adj_close_price DESC NULLS LAST,
+               volume DESC NULLS LAST) AS rn
+  FROM staged_rows
+) WHERE rn = 1
 """
+
+STAGING_SQL = f"WITH staged_rows AS ({STAGED_ROWS_SQL}) {DEDUP_SQL}"

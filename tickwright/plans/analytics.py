@@ -98,3 +98,34 @@ def current_companies(spark: SparkSession, root: str) -> DataFrame:
 def company_sector_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded sector change: old and new sector and the instant."""
     return scd2.sector_changes(Warehouse(spark, root).history)
+
+
+def _sql():
+    from tickwright.operators.volatility import VOLATILITY_SQL
+    from tickwright.plans.warehouse import WAREHOUSE_CTES
+    w = f"WITH {WAREHOUSE_CTES}"
+    vol = VOLATILITY_SQL.format(since=DEFAULT_SINCE)
+    date_grain = vol.replace(
+        "CAST(f.price_date AS TIMESTAMP) >= c.valid_from AND CAST(f.price_date AS TIMESTAMP) < c.valid_to",
+        "f.price_date >= CAST(c.valid_from AS DATE) AND f.price_date < CAST(c.valid_to AS DATE)")
+    order = " ORDER BY volatility DESC NULLS FIRST, ticker ASC NULLS FIRST, sector ASC NULLS FIRST LIMIT 10"
+    return {
+        "sector_volatility": f"{w} {vol}",
+        "sector_volatility_top10": f"{w} {vol} {order}",
+        "sector_volatility_date_grain": f"{w} {date_grain} {order}",
+        "pit_join_date": f"""{w} SELECT p.ticker, p.price_date, c.sector, c.valid_from FROM staging p
+            LEFT JOIN dim_company c ON p.ticker = c.ticker
+             AND p.price_date >= CAST(c.valid_from AS DATE) AND p.price_date < CAST(c.valid_to AS DATE)""",
+        "pit_join_timestamp": f"""{w} SELECT f.ticker, f.price_date, c.sector, c.valid_from FROM fact f
+            JOIN dim_company c ON f.ticker = c.ticker
+             AND CAST(f.price_date AS TIMESTAMP) >= c.valid_from AND CAST(f.price_date AS TIMESTAMP) < c.valid_to""",
+        "fact_slice": f"{w} SELECT * FROM fact WHERE price_date >= DATE '{DEFAULT_SINCE}'",
+        "current_companies": f"{w} SELECT ticker, sector, valid_from FROM dim_company WHERE is_current",
+        "company_sector_changes": f"""{w} SELECT b.ticker, b.valid_from AS changed_at, a.sector AS old_sector,
+            b.sector AS new_sector FROM history a JOIN history b
+            ON a.ticker = b.ticker AND a.valid_to = b.valid_from""",
+    }
+
+
+# Oracles (DuckDB) over the raw tables registered as views, keyed by job name.
+ANALYTICS_SQL = _sql()

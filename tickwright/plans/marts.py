@@ -139,3 +139,33 @@ def build_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _sql():
+    from tickwright.operators.scd2 import COMPANY_HISTORY_SQL
+    from tickwright.plans.warehouse import WAREHOUSE_CTES
+    w = f"WITH {WAREHOUSE_CTES}"
+    return {
+        "build_staging": f"{w} SELECT * FROM staging",
+        "distinct_tickers": f"{w} SELECT DISTINCT ticker FROM staged_rows",
+        "company_history_replay": f"{w} SELECT *, md5(ticker || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id FROM history",
+        "build_dim_company": f"{w} SELECT * FROM dim_company",
+        "build_fct_daily_prices": f"{w} SELECT * FROM fact",
+        "build_dim_date": """
+            SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
+                   CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+                   strftime(d, '%b') AS month_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+                   CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+                   strftime(d, '%a') AS day_name, dayofweek(d) NOT IN (0, 6) AS is_weekday,
+                   dayofweek(d) IN (0, 6) AS is_weekend
+            FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2030-12-30', INTERVAL 1 DAY)) AS d)""",
+        "company_snapshot_run": f"""{w}
+            SELECT t.ticker, coalesce(r.sector, 'Other') AS sector,
+                   TIMESTAMP '2026-01-02 22:00:00' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to,
+                   md5(t.ticker || '|2026-01-02 22:00:00.000000') AS scd_id
+            FROM (SELECT DISTINCT ticker FROM staged_rows) t LEFT JOIN sector_rules r ON r.symbol = t.ticker""",
+    }
+
+
+# Oracles (DuckDB) over the raw tables registered as views, keyed by job name.
+MARTS_SQL = _sql()

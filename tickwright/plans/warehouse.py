@@ -59,3 +59,17 @@ class Warehouse:
     @cached_property
     def classified_tickers(self) -> DataFrame:
         return classify_sector(staging.distinct_tickers(self.raw), self.table("sector_rules"))
+
+
+def _warehouse_ctes() -> str:
+    from tickwright.operators.marts import DIM_COMPANY_SQL, FACT_SQL
+    from tickwright.operators.scd2 import COMPANY_HISTORY_SQL
+    from tickwright.operators.staging import DEDUP_SQL, STAGED_ROWS_SQL
+    return (f"staged_rows AS ({STAGED_ROWS_SQL}), staging AS ({DEDUP_SQL}), "
+            f"history AS ({COMPANY_HISTORY_SQL}), dim_company AS ({DIM_COMPANY_SQL}), "
+            f"fact AS ({FACT_SQL})")
+
+
+# Oracle (DuckDB): common table expressions for every layer, over the raw
+# tables registered as views under their names.
+WAREHOUSE_CTES = _warehouse_ctes()

@@ -42,7 +42,17 @@ def struct(ddl: str) -> T.StructType:
 
 
 def columns(ddl: str) -> list[str]:
-    return [f.name for f in struct(ddl).fields]
+    """Column names of a DDL string (no session needed)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
 
 
 RAW_COLUMNS = columns(RAW_DDL)
