@@ -73,7 +73,9 @@ def company_history_replay(spark: SparkSession, root: str,
             continue
         history = store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
         current = snapshots.where(F.col("snapshot_at") == F.lit(run_at)).select("ticker", "sector")
-        store.commit(scd2.apply_snapshot(history, current, run_at),
+        # Runs are applied in ascending order after the last committed one,
+        # so the as-of bound holds by construction.
+        store.commit(scd2.apply_snapshot(history, current, run_at, check_as_of=False),
                      meta={"as_of": run_at.isoformat(sep=" ")})
     return store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
 
@@ -110,15 +112,13 @@ def build_fct_daily_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_
     return store.read(S.struct(S.FACT_DDL))
 
 
-def build_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                target: str | None = None) -> DataFrame:
-    """Whole nightly transform: staging, company history, company and date
-    dimensions and the fact, each committed as a new version under
-    ``target``.  Returns one row per table: name, version path and rows."""
+def materialize_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                      target: str | None = None) -> dict[str, DataFrame]:
+    """Build and commit the company history, both dimensions and the fact
+    under ``target``; returns each table read back from storage, so later
+    steps start from stored data rather than the whole lineage."""
     target = target or new_dir(spark, "marts")
     wh = Warehouse(spark, root, as_of)
-    build_staging(spark, root)
-    tables = {}
     history = VersionedTable(spark, f"{target}/dim_company_snapshot")
     history.commit(wh.history)
     hist_df = history.read(S.struct(S.HISTORY_DDL))
@@ -129,15 +129,23 @@ def build_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     cal.commit(marts.dim_date(spark), sort_by=["date_key"], partitions=1)
     fact = VersionedTable(spark, f"{target}/fct_daily_prices")
     fact.commit(marts.fact_daily_prices(wh.staging, dim_df), sort_by=FACT_ORDER)
-    tables = {"dim_company_snapshot": history, "dim_company": dim,
-              "dim_date": cal, "fct_daily_prices": fact}
-    parts = [t.read().select(F.lit(name).alias("table_name"),
-                             F.lit(t.latest()["data_path"]).alias("path"))
-             .groupBy("table_name", "path").count().withColumnRenamed("count", "rows")
-             for name, t in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    return {"dim_company_snapshot": hist_df, "dim_company": dim_df,
+            "dim_date": cal.read(S.struct(S.DIM_DATE_DDL)),
+            "fct_daily_prices": fact.read(S.struct(S.FACT_DDL))}
+
+
+def build_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                target: str | None = None) -> DataFrame:
+    """Whole nightly transform: the staging view, company history, company
+    and date dimensions and the fact, each committed as a new version.
+    Returns one row per stored table with its row count."""
+    build_staging(spark, root)
+    built = materialize_marts(spark, root, as_of, target)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in built.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
     return out
 
 

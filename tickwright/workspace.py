@@ -61,6 +61,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_log"
+        self._latest: dict | None = None
 
     def log(self) -> DataFrame:
         try:
@@ -69,11 +70,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def latest(self) -> dict | None:
+        if self._latest is not None:
+            return self._latest
         row = self.log().orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
         rec = row[0].asDict()
         rec["meta"] = json.loads(rec["meta"] or "{}")
+        self._latest = rec
         return rec
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
@@ -105,6 +109,8 @@ class VersionedTable:
                    json.dumps(meta or {}, sort_keys=True, default=str))]
         (self.spark.createDataFrame(record, _LOG_SCHEMA)
          .coalesce(1).write.mode("append").json(self.log_path))
+        self._latest = {"version": version, "data_path": data_path,
+                        "committed_at": record[0][2], "meta": meta or {}}
         return version
 
     def commit(self, df: DataFrame, meta: dict | None = None,
