@@ -358,3 +358,70 @@ landed AS (
 EXTRACT_PRICE_RUN_SQL = _extract_sql("SELECT * FROM landed")
 MISSING_TICKERS_SQL = _extract_sql(
     "SELECT symbol AS ticker FROM req WHERE symbol NOT IN (SELECT ticker FROM landed)")
+
+
+# -- keyed refreshes of staging and the fact ---------------------------------
+
+def staging_merge_upsert(spark: SparkSession, root: str, load_day: str = DEFAULT_LOAD_DAY,
+                         store_path: str | None = None) -> DataFrame:
+    """Keep a stored staging table current: start from staging over the raw
+    table, load new landing files, and merge their cleaned rows by (ticker,
+    trading day) into a new committed version.  Untouched keys keep their
+    stored rows; merging the same rows again changes nothing."""
+    from tickwright.operators.merge import merge_staging
+    from tickwright.operators.staging import staged_rows
+    wh = Warehouse(spark, root)
+    store = VersionedTable(spark, store_path or new_dir(spark, "staging"))
+    if store.latest() is None:
+        store.commit(wh.staging, meta={"source": "raw table"})
+    raw, pending = _run_load(spark, root, load_day)
+    if pending.files:
+        merged, _ = merge_staging(store.read(S.struct(S.STAGING_DDL)), staged_rows(raw.rows_of(pending)))
+        store.commit(merged, meta={"load": pending.load_id})
+    return store.read(S.struct(S.STAGING_DDL))
+
+
+def _ranges(values: list, max_steps: int | None) -> list[list]:
+    if not max_steps or max_steps >= len(values):
+        return [[v] for v in values]
+    size = -(-len(values) // max_steps)
+    return [values[i:i + size] for i in range(0, len(values), size)]
+
+
+def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | None = 8,
+                             store_path: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Rebuild staging and the fact load by load, in ascending load day.
+
+    The raw table is split into consecutive load-day ranges (at most
+    ``max_steps``; None gives one step per load day).  Each step merges its
+    rows into staging, recomputes the fact rows of the keys it changed and
+    commits staging and fact together, so a stopped refresh resumes after
+    the last committed step.  The end state equals a full rebuild.
+    Only the list of load days reaches the driver.
+    """
+    from tickwright.operators.merge import merge_staging, upsert_fact
+    from tickwright.operators.staging import staged_rows
+    from tickwright.plans.warehouse import DEFAULT_AS_OF
+    wh = Warehouse(spark, root, as_of or DEFAULT_AS_OF)
+    state = VersionedTable(spark, store_path or new_dir(spark, "fact_refresh"))
+    dim_store = VersionedTable(spark, f"{state.path}/_dim_company")
+    if dim_store.latest() is None:
+        dim_store.commit(wh.dim_company)
+    dim = dim_store.read(S.struct(S.DIM_COMPANY_DDL))
+    days = [r[0] for r in wh.raw.select("load_date").distinct().orderBy("load_date").collect()]
+    done = state.latest()
+    through = _dt.date.fromisoformat(done["meta"]["through"]) if done else None
+    for chunk in _ranges(days, max_steps):
+        if through is not None and chunk[-1] <= through:
+            continue
+        rows = staged_rows(wh.raw.where(F.col("load_date").between(chunk[0], chunk[-1])))
+        stored = state.read_part("staging", S.struct(S.STAGING_DDL))
+        stored_fact = state.read_part("fact", S.struct(S.FACT_DDL))
+        if stored is None:
+            stored = spark.createDataFrame([], S.struct(S.STAGING_DDL))
+            stored_fact = spark.createDataFrame([], S.struct(S.FACT_DDL))
+        merged, changed = merge_staging(stored, rows)
+        state.commit_parts({"staging": merged, "fact": upsert_fact(stored_fact, changed, dim)},
+                           meta={"through": chunk[-1].isoformat()},
+                           sort_by={"fact": ["price_date", "ticker"]})
+    return state.read_part("fact", S.struct(S.FACT_DDL))

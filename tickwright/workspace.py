@@ -117,3 +117,23 @@ class VersionedTable:
                sort_by: list[str] | None = None, partitions: int | None = None) -> int:
         """Replace the table in full with ``df`` as a new version."""
         return self.commit_path(self.write_data(df, sort_by, partitions), meta)
+
+    def commit_parts(self, parts: dict[str, DataFrame], meta: dict | None = None,
+                     sort_by: dict[str, list[str]] | None = None) -> int:
+        """Commit several tables as one version (e.g. staging and fact of one
+        refresh step), so they always advance together."""
+        root = f"{self.path}/data/v-{uuid.uuid4().hex}"
+        for name, df in parts.items():
+            out = df
+            keys = (sort_by or {}).get(name)
+            if keys:
+                out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            out.write.mode("errorifexists").parquet(f"{root}/{name}")
+        return self.commit_path(root, meta)
+
+    def read_part(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        rec = self.latest()
+        if rec is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{rec['data_path']}/{name}")
