@@ -6,7 +6,7 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas as S
@@ -425,3 +425,46 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
                            meta={"through": chunk[-1].isoformat()},
                            sort_by={"fact": ["price_date", "ticker"]})
     return state.read_part("fact", S.struct(S.FACT_DDL))
+
+
+# -- the scheduled nightly entry point -------------------------------------
+
+def nightly_ingest(spark: SparkSession, root: str, lake_root: str, as_of=DEFAULT_EXTRACT_AS_OF,
+                   load_day: str = DEFAULT_LOAD_DAY, years_back: int = DEFAULT_YEARS_BACK,
+                   store_path: str | None = None) -> DataFrame:
+    """Extract a price run, publish the newest run partition to the lake as
+    ``raw/date=<run>/part-NNN/prices.parquet`` objects, then load the new
+    files of that partition into the raw table.  Returns one summary row."""
+    run = extract_run(spark, root, as_of, years_back, landing_root=f"{lake_root}/landing")
+    files = lake.list_objects(spark, run.path).where(F.col("object_key").endswith(".parquet"))
+    numbered = files.select(
+        F.concat(F.lit(run.path.rstrip("/") + "/"), F.col("object_key")).alias("src_path"),
+        F.format_string(f"{lake.RUN_PREFIX}{run.run_date}/part-%03d/prices.parquet",
+                        F.row_number().over(Window.orderBy("object_key")) - 1).alias("object_key"))
+    published = lake.copy_objects(spark, numbered, lake_root).count()
+    objects = lake.list_objects(spark, lake_root, f"{lake.RUN_PREFIX}{run.run_date}")
+    rows = landing.scan_landing_files(spark, f"{lake_root}/{lake.RUN_PREFIX}{run.run_date}")
+    rows = rows.withColumn("file_key", F.concat(F.lit(f"{lake.RUN_PREFIX}{run.run_date}/"), "file_key"))
+    store = raw_store(spark, root, store_path)
+    pending = store.load(rows, objects, load_day)
+    return spark.createDataFrame(
+        [(run.run_date, published, pending.files, pending.rows)],
+        "run_date STRING, objects_published BIGINT, files_loaded BIGINT, rows_loaded BIGINT")
+
+
+def _with_loaded_rows(select: str) -> str:
+    """Warehouse CTEs over the raw table plus one run's loaded rows."""
+    from tickwright.plans.warehouse import WAREHOUSE_CTES
+    ctes = WAREHOUSE_CTES.replace("FROM price_bars", "FROM all_raw")
+    return (f"WITH new_rows AS ({INCREMENTAL_RAW_LOAD_SQL}), "
+            f"all_raw AS (SELECT * FROM price_bars UNION ALL SELECT * FROM new_rows), {ctes} {select}")
+
+
+STAGING_MERGE_UPSERT_SQL = _with_loaded_rows("SELECT * FROM staging")
+
+def _fact_sql() -> str:
+    from tickwright.plans.warehouse import WAREHOUSE_CTES
+    return f"WITH {WAREHOUSE_CTES} SELECT * FROM fact"
+
+
+INCREMENTAL_FACT_REFRESH_SQL = _fact_sql()

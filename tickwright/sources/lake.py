@@ -8,6 +8,8 @@ partition name is a string so that ``test_...`` runs fit beside dates.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,17 +55,87 @@ def price_objects(objects: DataFrame, pattern: str = PRICE_FILE_PATTERN) -> Data
     return objects.where(F.col("object_key").rlike(f"^(?:{pattern})$"))
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of every file under ``root`` (keys relative to it), read by
-    Spark's binary-file source without loading file contents."""
-    base = root.rstrip("/") + "/"
+def _path_part(c):
+    """A path or URI without scheme and authority (file:/a/b -> /a/b)."""
+    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
+def _key_of(path_col, root: str):
+    base = urlparse(root).path.rstrip("/") + "/"
+    return F.substring_index(path_col, base, -1)
+
+
+def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Listing of the files under ``root/prefix`` with keys relative to
+    ``root``, read by Spark's binary-file source without loading contents.
+    (Like every Spark file source it skips names starting with '_' or '.'.)"""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length", "modificationTime"))
+             .load(f"{root.rstrip('/')}/{prefix}".rstrip("/")).select("path", "length", "modificationTime"))
     return files.select(
-        F.substring_index(F.col("path"), base, -1).alias("object_key"),
+        _key_of(F.col("path"), root).alias("object_key"),
         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def _copy_partition(dst_root: str):
+    """mapInPandas function writing each (object_key, content) under dst_root."""
+    def copy(batches):
+        import os
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(dst_root)
+        for pdf in batches:
+            written = []
+            for key, content in zip(pdf["object_key"], pdf["content"]):
+                target = f"{base.rstrip('/')}/{key}"
+                fs.create_dir(os.path.dirname(target), recursive=True)
+                with fs.open_output_stream(target) as out:
+                    out.write(content)
+                written.append(len(content))
+            yield pd.DataFrame({"object_key": pdf["object_key"], "bytes": written})
+    return copy
+
+
+def copy_objects(spark: SparkSession, sources: DataFrame, dst_root: str) -> DataFrame:
+    """Distributed byte copy of files ``(src_path, object_key)`` to
+    ``dst_root/object_key`` on any file system pyarrow reaches (local, S3,
+    HDFS, GCS).  Contents are read by Spark's binary-file source; each task
+    writes its own files.  Returns (object_key, bytes) per copied file."""
+    paths = [r[0] for r in sources.select("src_path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "object_key STRING, bytes BIGINT")
+    contents = spark.read.format("binaryFile").load(paths).select(
+        _path_part(F.col("path")).alias("__p"), "content")
+    keyed = contents.join(sources.select(_path_part(F.col("src_path")).alias("__p"), "object_key"), "__p")
+    return keyed.select("object_key", "content").mapInPandas(
+        _copy_partition(dst_root), "object_key STRING, bytes BIGINT")
+
+
+def publish_partition(spark: SparkSession, store_root: str, destination: str | None,
+                      run_date: str | None = None) -> DataFrame:
+    """Copy the newest non-test run partition (or ``run_date``) of the store
+    under ``destination``, confirm every copy exists with the same size, and
+    return the copied price objects with their size in MiB."""
+    if not destination:
+        raise ValueError("no destination is configured for publishing")
+    objects = list_objects(spark, store_root)
+    if run_date is None:
+        run_date = latest_partition(objects).first()[0]
+    prefix = f"{RUN_PREFIX}{run_date}/"
+    part = objects.where(F.col("object_key").startswith(prefix))
+    base = store_root.rstrip("/")
+    sources = part.select(F.concat(F.lit(base + "/"), F.col("object_key")).alias("src_path"), "object_key")
+    copied = copy_objects(spark, sources, destination).collect()
+    verified = list_objects(spark, destination, prefix)
+    expected = spark.createDataFrame(copied, "object_key STRING, bytes BIGINT")
+    missing = expected.join(verified, (expected.object_key == verified.object_key)
+                            & (expected.bytes == verified.size_bytes), "left_anti").count()
+    if missing:
+        raise RuntimeError(f"{missing} copied objects could not be confirmed under {destination}")
+    return (verified.where(F.col("object_key").endswith("prices.parquet"))
+            .select("object_key", size_mb(F.col("size_bytes")).alias("size_mb")))
+
+
 def reconcile(objects: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFrame:
     """Per price file: in the lake, loaded, changed since load, raw rows and
     a status ('unloaded', 'stale', 'orphan' or 'ok').
