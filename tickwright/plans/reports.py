@@ -262,3 +262,25 @@ FROM (SELECT DISTINCT ticker FROM staging) t LEFT JOIN sector_rules r ON r.symbo
 SECTOR_RULE_COVERAGE_SQL = f"""{_W}, c AS ({CLASSIFY_SECTOR_SQL.replace(_W, '')})
 SELECT c.sector, count(DISTINCT s.ticker) AS tickers, count(*) AS staged_days
 FROM staging s JOIN c USING (ticker) GROUP BY c.sector"""
+
+
+def bar_anomaly_scores(spark: SparkSession, root: str, lookback: int = 60) -> DataFrame:
+    """Each staged bar's z-scores of return, range and volume against its
+    ticker's previous ``lookback`` days, and the largest as its score."""
+    from tickwright.operators.anomaly import anomaly_scores
+    return anomaly_scores(Warehouse(spark, root).staging, lookback)
+
+
+def return_regime_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """One return-regime label per ticker from k-means over return profiles."""
+    from tickwright.operators.regimes import cluster_regimes, return_profiles
+    labelled, _ = cluster_regimes(return_profiles(Warehouse(spark, root).fact), k)
+    return labelled
+
+
+def return_correlation_matrix(spark: SparkSession, root: str, block: int = 128) -> DataFrame:
+    """Correlation of close-to-close returns for every two cleaned tickers
+    over the trading days both have."""
+    from tickwright.operators.correlation import pairwise_correlation
+    return pairwise_correlation(returns.close_to_close_returns(Warehouse(spark, root).staging),
+                                block=block)

@@ -1,5 +1,10 @@
 """Continuous raw load: landing files streamed into the raw table, each file
-key loaded once (by key alone), resumable from the stream checkpoint."""
+key loaded once (by key alone), resumable from the stream checkpoint.
+
+A file key names one landing object, i.e. one file of the source folder; the
+first micro-batch that sees a key loads it and later files under the same
+key are ignored.
+"""
 
 from __future__ import annotations
 
