@@ -1,21 +1,36 @@
 """Keep one row per key: the greatest by an ordered list of columns.
 
-Implemented as a grouped ``max`` over a struct (rank columns first, then the
-remaining payload as tie-breakers).  Unlike a window, the aggregate is
-combined map-side before the shuffle, so a key delivered thousands of times
-(a hot symbol, exact repeats) ships one row per map task, and the result
-does not depend on input order or exact repeats.
+Rank columns compare descending with nulls ranking above every value; the
+remaining columns break exact ties (descending, nulls last), so the result
+never depends on input order or exact repeats.
+
+``keep_greatest`` is the batch form: a ``row_number() = 1`` filter that Spark
+plans as a window group limit on both sides of the shuffle, so a key
+delivered thousands of times (a hot symbol, exact repeats) ships at most one
+row per map task.  ``keep_greatest_agg`` is the same selection as a grouped
+``max`` over a struct; it also runs as a streaming aggregation, where window
+ranking is not available.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _order(df: DataFrame, keys: list[str], order_desc: list[str]):
+    rest = [c for c in df.columns if c not in keys and c not in order_desc]
+    return ([F.col(c).desc_nulls_first() for c in order_desc]
+            + [F.col(c).desc_nulls_last() for c in rest])
+
+
 def keep_greatest(df: DataFrame, keys: list[str], order_desc: list[str]) -> DataFrame:
-    """One row per ``keys``: greatest by ``order_desc``, each compared
-    descending with nulls ranking above every value."""
+    w = Window.partitionBy(*keys).orderBy(*_order(df, keys, order_desc))
+    return (df.withColumn("__rank", F.row_number().over(w))
+            .where(F.col("__rank") == 1).drop("__rank"))
+
+
+def keep_greatest_agg(df: DataFrame, keys: list[str], order_desc: list[str]) -> DataFrame:
     payload = [c for c in df.columns if c not in keys]
     rest = [c for c in payload if c not in order_desc]
     rank_fields = []

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import clean_ticker
-from tickwright.operators.dedup import keep_greatest
+from tickwright.operators.dedup import keep_greatest, keep_greatest_agg
 
 STAGING_KEYS = ["ticker", "price_date"]
 # Latest delivery wins: extraction instant, then load day, then source file,
@@ -50,6 +50,8 @@ def staged_rows(raw: DataFrame) -> DataFrame:
 
 def dedup_latest(rows: DataFrame) -> DataFrame:
     """One row per (ticker, price_date): the latest delivery."""
+    if rows.isStreaming:
+        return keep_greatest_agg(rows, STAGING_KEYS, STAGING_ORDER)
     return keep_greatest(rows, STAGING_KEYS, STAGING_ORDER)
 
 
