@@ -129,3 +129,19 @@ def _sql():
 
 # Oracles (DuckDB) over the raw tables registered as views, keyed by job name.
 ANALYTICS_SQL = _sql()
+
+
+def _backdated_sql() -> str:
+    from tickwright.operators.marts import DIM_COMPANY_SQL, FACT_SQL
+    from tickwright.operators.staging import DEDUP_SQL, STAGED_ROWS_SQL
+    from tickwright.operators.volatility import VOLATILITY_SQL
+    history = """SELECT t.ticker, coalesce(r.sector, 'Other') AS sector,
+        TIMESTAMP '2020-01-01 00:00:00' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+        FROM (SELECT DISTINCT ticker FROM staged_rows) t LEFT JOIN sector_rules r ON r.symbol = t.ticker"""
+    return (f"WITH staged_rows AS ({STAGED_ROWS_SQL}), staging AS ({DEDUP_SQL}), history AS ({history}), "
+            f"dim_company AS ({DIM_COMPANY_SQL}), fact AS ({FACT_SQL}) "
+            f"{VOLATILITY_SQL.format(since=DEFAULT_SINCE)} "
+            "ORDER BY volatility DESC NULLS FIRST, ticker ASC NULLS FIRST, sector ASC NULLS FIRST LIMIT 10")
+
+
+ANALYTICS_SQL["sector_volatility_backdated"] = _backdated_sql()

@@ -112,12 +112,18 @@ def sector_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
                                         F.sum("days").alias("staged_days"))
 
 
-def approx_distinct_tickers_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cleaned tickers per trading day
-    (relative standard deviation ``rsd``), mergeable across partitions."""
+def approx_distinct_tickers_daily(spark: SparkSession, root: str, lg_nom_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct cleaned tickers per trading day.
+
+    Sketches are built per map task and merged after the shuffle.  A theta
+    sketch counts exactly while a day has fewer than 2^lg_nom_entries
+    distinct tickers (16,384 by default) and has a relative standard error
+    of about 1/sqrt(2^lg_nom_entries) (0.8%) above that, so small days never
+    suffer the register collisions of HyperLogLog."""
     rows = Warehouse(spark, root).staged_rows
+    sketch = F.theta_sketch_agg("ticker", lg_nom_entries)
     return rows.groupBy("price_date").agg(
-        F.approx_count_distinct("ticker", rsd).cast("bigint").alias("est_tickers"))
+        F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias("est_tickers"))
 
 
 def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
