@@ -39,6 +39,32 @@ def new_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "tickwright", *parts, f"{stamp}-{uuid.uuid4().hex[:12]}"])
 
 
+def append_record(spark: SparkSession, log_dir: str, record: dict, schema: T.StructType) -> None:
+    """Append one JSON-lines record file to a commit-log folder.
+
+    The record is written under a hidden temporary name and renamed into
+    place, so readers (which skip names starting with '.') never see a
+    partial record.  File systems pyarrow cannot reach fall back to a small
+    Spark write.
+    """
+    name = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex}.json"
+    line = json.dumps(record, default=str) + "\n"
+    try:
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(log_dir)
+    except Exception:
+        fs = None
+    if fs is not None:
+        fs.create_dir(base, recursive=True)
+        tmp = f"{base}/.{name}.tmp"
+        with fs.open_output_stream(tmp) as out:
+            out.write(line.encode("utf-8"))
+        fs.move(tmp, f"{base}/{name}")
+        return
+    (spark.createDataFrame([tuple(record[f.name] for f in schema.fields)], schema)
+     .coalesce(1).write.mode("append").json(log_dir))
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("data_path", T.StringType()),
@@ -104,13 +130,12 @@ class VersionedTable:
     def commit_path(self, data_path: str, meta: dict | None = None) -> int:
         current = self.latest()
         version = 1 if current is None else int(current["version"]) + 1
-        record = [(version, data_path,
-                   _dt.datetime.now(_dt.timezone.utc).isoformat(),
-                   json.dumps(meta or {}, sort_keys=True, default=str))]
-        (self.spark.createDataFrame(record, _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.log_path))
+        committed_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
+        append_record(self.spark, self.log_path,
+                      {"version": version, "data_path": data_path, "committed_at": committed_at,
+                       "meta": json.dumps(meta or {}, sort_keys=True, default=str)}, _LOG_SCHEMA)
         self._latest = {"version": version, "data_path": data_path,
-                        "committed_at": record[0][2], "meta": meta or {}}
+                        "committed_at": committed_at, "meta": meta or {}}
         return version
 
     def commit(self, df: DataFrame, meta: dict | None = None,
