@@ -176,8 +176,7 @@ def file_load_lag(ledger: DataFrame) -> DataFrame:
     """Per file: attempts, failures, first successful load and the whole
     minutes from file write to that load."""
     ok = F.col("status") == "LOADED"
-    first_ok = F.min_by(F.struct("loaded_at", "file_modified_at"),
-                        F.when(ok, F.col("loaded_at")))
+    first_ok = F.min(F.when(ok, F.struct("loaded_at", "file_modified_at")))
     g = ledger.groupBy("file_key").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == "LOAD_FAILED").alias("failed"),
