@@ -9,7 +9,8 @@ from tickwright import schemas as S
 from tickwright.operators.staging import build_staging
 from tickwright.sources.landing import typed_landing
 from tickwright.streaming import run_monitor, staging_dedup
-from tickwright.workspace import VersionedTable
+from tickwright.plans.ingest import trading_month
+from tickwright.workspace import PartitionedStore, VersionedTable
 
 UTC = dt.timezone.utc
 
@@ -39,7 +40,7 @@ def test_stream_dedup_equals_batch_staging_and_restarts_cleanly(spark):
     for key in ("k0", "k1"):
         part = [r for r in rows if r[-1] == key]
         spark.createDataFrame(part, S.struct(S.LANDING_DDL)).coalesce(1).write.mode("append").parquet(src)
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="stg-"))
+    table = PartitionedStore(spark, tempfile.mkdtemp(prefix="stg-"), trading_month(), "month")
     ckpt = os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "c")
     staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
     for key in ("k3", "k2"):
@@ -47,7 +48,7 @@ def test_stream_dedup_equals_batch_staging_and_restarts_cleanly(spark):
         spark.createDataFrame(part, S.struct(S.LANDING_DDL)).coalesce(1).write.mode("append").parquet(src)
     staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
     staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
-    got = sorted(map(tuple, table.read(S.struct(S.STAGING_DDL)).collect()), key=str)
+    got = sorted(map(tuple, table.read("staging", S.struct(S.STAGING_DDL)).collect()), key=str)
     batch = typed_landing(spark.createDataFrame(rows, S.struct(S.LANDING_DDL)), "2024-01-20")
     want = sorted(map(tuple, build_staging(batch).collect()), key=str)
     assert got == want

@@ -14,7 +14,7 @@ from tickwright.operators import extract
 from tickwright.sources import html, lake, landing
 from tickwright.sources.raw_store import PendingLoad, RawStore
 from tickwright.plans.warehouse import Warehouse
-from tickwright.workspace import VersionedTable, new_dir, shared_root
+from tickwright.workspace import PartitionedStore, VersionedTable, new_dir, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -362,23 +362,35 @@ MISSING_TICKERS_SQL = _extract_sql(
 
 # -- keyed refreshes of staging and the fact ---------------------------------
 
+def trading_month(col: str = "price_date"):
+    """Partition value of staging and fact rows: the trading day's month."""
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
 def staging_merge_upsert(spark: SparkSession, root: str, load_day: str = DEFAULT_LOAD_DAY,
                          store_path: str | None = None) -> DataFrame:
     """Keep a stored staging table current: start from staging over the raw
     table, load new landing files, and merge their cleaned rows by (ticker,
-    trading day) into a new committed version.  Untouched keys keep their
-    stored rows; merging the same rows again changes nothing."""
+    trading day) into a new committed version.
+
+    The table is stored per trading month and a merge rewrites only the
+    months its rows touch; rows of untouched keys keep their stored values,
+    and merging the same rows again changes nothing.
+    """
     from tickwright.operators.merge import merge_staging
     from tickwright.operators.staging import staged_rows
     wh = Warehouse(spark, root)
-    store = VersionedTable(spark, store_path or new_dir(spark, "staging"))
-    if store.latest() is None:
-        store.commit(wh.staging, meta={"source": "raw table"})
+    store = PartitionedStore(spark, store_path or new_dir(spark, "staging"), trading_month(), "month")
+    if not store.parts("staging"):
+        store.commit({"staging": (wh.staging, None)}, meta={"source": "raw table"})
     raw, pending = _run_load(spark, root, load_day)
     if pending.files:
-        merged, _ = merge_staging(store.read(S.struct(S.STAGING_DDL)), staged_rows(raw.rows_of(pending)))
-        store.commit(merged, meta={"load": pending.load_id})
-    return store.read(S.struct(S.STAGING_DDL))
+        incoming = staged_rows(raw.rows_of(pending))
+        months = store.values_of(incoming)
+        stored = store.read("staging", S.struct(S.STAGING_DDL)).where(trading_month().isin(months))
+        merged, _ = merge_staging(stored, incoming)
+        store.commit({"staging": (merged, months)}, meta={"load": pending.load_id})
+    return store.read("staging", S.struct(S.STAGING_DDL))
 
 
 def _ranges(values: list, max_steps: int | None) -> list[list]:
@@ -394,62 +406,36 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
 
     The raw table is split into consecutive load-day ranges (at most
     ``max_steps``; None gives one step per load day).  Each step merges its
-    rows into staging, recomputes the fact rows of the keys it changed and
-    commits staging and fact together, so a stopped refresh resumes after
-    the last committed step.  The end state equals a full rebuild.
-    Only the list of load days reaches the driver.
+    rows into staging and recomputes the fact rows of the keys it changed.
+    Both tables are stored per trading month and a step rewrites only the
+    months it touches; staging and fact commit together, so a stopped
+    refresh resumes after the last committed step.  The end state equals a
+    full rebuild.  Only load days and touched months reach the driver.
     """
     from tickwright.operators.merge import merge_staging, upsert_fact
     from tickwright.operators.staging import staged_rows
     from tickwright.plans.warehouse import DEFAULT_AS_OF
     wh = Warehouse(spark, root, as_of or DEFAULT_AS_OF)
-    state = VersionedTable(spark, store_path or new_dir(spark, "fact_refresh"))
-    dim_store = VersionedTable(spark, f"{state.path}/_dim_company")
+    store = PartitionedStore(spark, store_path or new_dir(spark, "fact_refresh"), trading_month(), "month")
+    dim_store = VersionedTable(spark, f"{store.log.path}/_dim_company")
     if dim_store.latest() is None:
         dim_store.commit(wh.dim_company)
     dim = dim_store.read(S.struct(S.DIM_COMPANY_DDL))
     days = [r[0] for r in wh.raw.select("load_date").distinct().orderBy("load_date").collect()]
-    done = state.latest()
-    through = _dt.date.fromisoformat(done["meta"]["through"]) if done else None
+    done = store.meta().get("through")
+    through = _dt.date.fromisoformat(done) if done else None
     for chunk in _ranges(days, max_steps):
         if through is not None and chunk[-1] <= through:
             continue
         rows = staged_rows(wh.raw.where(F.col("load_date").between(chunk[0], chunk[-1])))
-        stored = state.read_part("staging", S.struct(S.STAGING_DDL))
-        stored_fact = state.read_part("fact", S.struct(S.FACT_DDL))
-        if stored is None:
-            stored = spark.createDataFrame([], S.struct(S.STAGING_DDL))
-            stored_fact = spark.createDataFrame([], S.struct(S.FACT_DDL))
+        months = store.values_of(rows)
+        in_months = trading_month().isin(months)
+        stored = store.read("staging", S.struct(S.STAGING_DDL)).where(in_months)
+        stored_fact = store.read("fact", S.struct(S.FACT_DDL)).where(in_months)
         merged, changed = merge_staging(stored, rows)
-        state.commit_parts({"staging": merged, "fact": upsert_fact(stored_fact, changed, dim)},
-                           meta={"through": chunk[-1].isoformat()},
-                           sort_by={"fact": ["price_date", "ticker"]})
-    return state.read_part("fact", S.struct(S.FACT_DDL))
-
-
-# -- the scheduled nightly entry point -------------------------------------
-
-def nightly_ingest(spark: SparkSession, root: str, lake_root: str, as_of=DEFAULT_EXTRACT_AS_OF,
-                   load_day: str = DEFAULT_LOAD_DAY, years_back: int = DEFAULT_YEARS_BACK,
-                   store_path: str | None = None) -> DataFrame:
-    """Extract a price run, publish the newest run partition to the lake as
-    ``raw/date=<run>/part-NNN/prices.parquet`` objects, then load the new
-    files of that partition into the raw table.  Returns one summary row."""
-    run = extract_run(spark, root, as_of, years_back, landing_root=f"{lake_root}/landing")
-    files = lake.list_objects(spark, run.path).where(F.col("object_key").endswith(".parquet"))
-    numbered = files.select(
-        F.concat(F.lit(run.path.rstrip("/") + "/"), F.col("object_key")).alias("src_path"),
-        F.format_string(f"{lake.RUN_PREFIX}{run.run_date}/part-%03d/prices.parquet",
-                        F.row_number().over(Window.orderBy("object_key")) - 1).alias("object_key"))
-    published = lake.copy_objects(spark, numbered, lake_root).count()
-    objects = lake.list_objects(spark, lake_root, f"{lake.RUN_PREFIX}{run.run_date}")
-    rows = landing.scan_landing_files(spark, f"{lake_root}/{lake.RUN_PREFIX}{run.run_date}")
-    rows = rows.withColumn("file_key", F.concat(F.lit(f"{lake.RUN_PREFIX}{run.run_date}/"), "file_key"))
-    store = raw_store(spark, root, store_path)
-    pending = store.load(rows, objects, load_day)
-    return spark.createDataFrame(
-        [(run.run_date, published, pending.files, pending.rows)],
-        "run_date STRING, objects_published BIGINT, files_loaded BIGINT, rows_loaded BIGINT")
+        store.commit({"staging": (merged, months), "fact": (upsert_fact(stored_fact, changed, dim), months)},
+                     sort_by={"fact": ["price_date", "ticker"]}, meta={"through": chunk[-1].isoformat()})
+    return store.read("fact", S.struct(S.FACT_DDL))
 
 
 def _with_loaded_rows(select: str) -> str:

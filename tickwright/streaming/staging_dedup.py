@@ -3,7 +3,8 @@
 The latest row per (ticker, trading day) is a streaming aggregation whose
 state holds every key (no watermark), so a late delivery is never dropped;
 update mode emits only keys whose best row changed, and each micro-batch
-replaces those keys in the stored table.
+replaces those keys in the stored table, rewriting only the trading months
+that hold them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tickwright import schemas as S
 from tickwright.operators.staging import STAGING_KEYS, dedup_latest, staged_rows
 from tickwright.sources.landing import typed_landing
 from tickwright.streaming.landing_stream import read_landing_stream, run_to_completion
-from tickwright.workspace import VersionedTable
+from tickwright.workspace import PartitionedStore, VersionedTable
 
 
 def upsert_by_key(table: VersionedTable, updates: DataFrame, batch_id: int, keys: list[str],
@@ -31,11 +32,25 @@ def upsert_by_key(table: VersionedTable, updates: DataFrame, batch_id: int, keys
     table.commit(merged, meta={"batch_id": batch_id})
 
 
-def stream_staging(spark: SparkSession, source_dir: str, table: VersionedTable, load_day: str,
+def upsert_partitions(store: PartitionedStore, updates: DataFrame, batch_id: int,
+                      keys: list[str], schema, table: str = "staging") -> None:
+    """Keyed upsert that rewrites only the partitions holding updated keys."""
+    if store.meta().get("batch_id", -1) >= batch_id:
+        return
+    months = store.values_of(updates)
+    if not months:
+        return
+    current = store.read(table, schema).where(store.part_expr.isin(months))
+    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    store.commit({table: (merged, months)}, meta={"batch_id": batch_id})
+
+
+def stream_staging(spark: SparkSession, source_dir: str, store: PartitionedStore, load_day: str,
                    checkpoint: str, max_files_per_trigger: int = 1):
+    """Stream landing files into a staging table stored per trading month."""
     stream = read_landing_stream(spark, source_dir, max_files_per_trigger)
     latest = dedup_latest(staged_rows(typed_landing(stream, load_day)))
     writer = latest.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_by_key(table, batch, batch_id, STAGING_KEYS,
-                                              S.struct(S.STAGING_DDL)))
+        lambda batch, batch_id: upsert_partitions(store, batch, batch_id, STAGING_KEYS,
+                                                  S.struct(S.STAGING_DDL)))
     return run_to_completion(writer, checkpoint)

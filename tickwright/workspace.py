@@ -14,7 +14,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,22 +143,62 @@ class VersionedTable:
         """Replace the table in full with ``df`` as a new version."""
         return self.commit_path(self.write_data(df, sort_by, partitions), meta)
 
-    def commit_parts(self, parts: dict[str, DataFrame], meta: dict | None = None,
-                     sort_by: dict[str, list[str]] | None = None) -> int:
-        """Commit several tables as one version (e.g. staging and fact of one
-        refresh step), so they always advance together."""
-        root = f"{self.path}/data/v-{uuid.uuid4().hex}"
-        for name, df in parts.items():
-            out = df
-            keys = (sort_by or {}).get(name)
-            if keys:
-                out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            out.write.mode("errorifexists").parquet(f"{root}/{name}")
-        return self.commit_path(root, meta)
 
-    def read_part(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        rec = self.latest()
-        if rec is None:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{rec['data_path']}/{name}")
+class PartitionedStore:
+    """Versioned tables stored as one folder per partition value, where a
+    commit rewrites only the partitions it touches.
+
+    Each log record maps, per table, every partition value to its current
+    folder.  A commit writes the touched partitions of one or more tables
+    into fresh folders and carries every other entry over unchanged, so a
+    daily merge that touches the last few months rewrites those months only,
+    and tables committed together (staging and fact) always advance
+    together.  Readers see the newest committed mapping, never a half-written
+    one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part_expr: Column, part_name: str = "part"):
+        self.log = VersionedTable(spark, path)
+        self.spark = spark
+        self.part_expr = part_expr
+        self.part_name = part_name
+
+    def meta(self) -> dict:
+        rec = self.log.latest()
+        return {} if rec is None else rec["meta"]
+
+    def parts(self, table: str) -> dict[str, str]:
+        return dict(self.meta().get("tables", {}).get(table, {}))
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        paths = sorted(self.parts(table).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def values_of(self, df: DataFrame) -> list[str]:
+        """Distinct partition values of ``df`` (a short list, e.g. one per month)."""
+        return sorted(r[0] for r in df.select(self.part_expr.alias("v")).distinct().collect())
+
+    def commit(self, updates: dict[str, tuple[DataFrame, list[str] | None]],
+               sort_by: dict[str, list[str]] | None = None, meta: dict | None = None) -> None:
+        """For each table, replace the partitions listed (every partition
+        when None) with the partitions present in the given rows; keep the
+        rest.  A listed partition absent from the rows is dropped."""
+        tables = {name: dict(parts) for name, parts in self.meta().get("tables", {}).items()}
+        root = f"{self.log.path}/data/v-{uuid.uuid4().hex}"
+        col = f"__{self.part_name}"
+        for name, (rows, touched) in updates.items():
+            out = rows.withColumn(col, self.part_expr)
+            keys = (sort_by or {}).get(name)
+            out = (out.repartitionByRange(col, *keys).sortWithinPartitions(*keys) if keys
+                   else out.repartition(col))
+            folder = f"{root}/{name}"
+            out.write.partitionBy(col).parquet(folder)
+            written = self.spark.read.parquet(folder).select(F.col(col).cast("string")).distinct()
+            old = tables.get(name, {})
+            parts = {} if touched is None else {k: v for k, v in old.items() if k not in set(touched)}
+            for (value,) in written.collect():
+                parts[value] = f"{folder}/{col}={value}"
+            tables[name] = parts
+        self.log.commit_path(root, {**(meta or {}), "tables": tables})
