@@ -150,7 +150,6 @@ def build_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 
 def _sql():
-    from tickwright.operators.scd2 import COMPANY_HISTORY_SQL
     from tickwright.plans.warehouse import WAREHOUSE_CTES
     w = f"WITH {WAREHOUSE_CTES}"
     return {
