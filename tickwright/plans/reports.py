@@ -290,3 +290,15 @@ def return_correlation_matrix(spark: SparkSession, root: str, block: int = 128)
     from tickwright.operators.correlation import pairwise_correlation
     return pairwise_correlation(returns.close_to_close_returns(Warehouse(spark, root).staging),
                                 block=block)
+
+
+def stale_price_runs(spark: SparkSession, root: str, min_days: int = 3) -> DataFrame:
+    """Runs of consecutive staged days with an unchanged close per ticker."""
+    from tickwright.operators.feed_checks import stale_price_runs as runs
+    return runs(Warehouse(spark, root).staging, min_days)
+
+
+def adjustment_breaks(spark: SparkSession, root: str, tolerance: float = 0.005) -> DataFrame:
+    """Days where a ticker's adj_close / close factor jumps."""
+    from tickwright.operators.feed_checks import adjustment_breaks as breaks
+    return breaks(Warehouse(spark, root).staging, tolerance)
