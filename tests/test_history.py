@@ -110,3 +110,12 @@ def test_sector_changes_skip_gaps(spark):
     changes = scd2.sector_changes(_replay(spark, RUNS)).collect()
     assert [(r.ticker, r.changed_at, r.old_sector, r.new_sector) for r in changes] == [
         ("BBB", T2, "Energy", "Consumer")]
+
+
+def test_default_sector_rules(spark):
+    from tickwright.operators.sectors import classify_sector, default_sector_rules
+    rules = default_sector_rules(spark)
+    assert rules.count() == 69
+    tickers = spark.createDataFrame([("AAPL",), ("BRK-B",), ("XOM",)], "ticker STRING")
+    got = {r.ticker: r.sector for r in classify_sector(tickers, rules).collect()}
+    assert got == {"AAPL": "Technology", "BRK-B": "Other", "XOM": "Energy"}

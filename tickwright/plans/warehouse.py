@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import marts, scd2, staging
-from tickwright.operators.sectors import classify_sector
+from tickwright.operators.sectors import classify_sector, default_sector_rules
 from tickwright.sources.tables import read_table
 
 # Build instant of the dimensions and the default snapshot run time.
@@ -56,9 +57,17 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return marts.fact_daily_prices(self.staging, self.dim_company)
 
+    @cached_property
+    def sector_rules(self) -> DataFrame:
+        """The warehouse's sector list, or the built-in one when it has none."""
+        try:
+            return self.table("sector_rules")
+        except AnalysisException:
+            return default_sector_rules(self.spark)
+
     @cached_property
     def classified_tickers(self) -> DataFrame:
-        return classify_sector(staging.distinct_tickers(self.raw), self.table("sector_rules"))
+        return classify_sector(staging.distinct_tickers(self.raw), self.sector_rules)
 
 
 def _warehouse_ctes() -> str:

@@ -3,7 +3,7 @@
 Trading days are exchange-local calendar dates and every timestamp column is
 a UTC wall clock, so the session time zone is pinned to UTC.  ANSI mode makes
 casts that do not fit their type fail instead of silently producing null,
-which is what the load's abort-on-error contract needs.
+which the load's abort-on-error behaviour relies on.
 """
 
 from __future__ import annotations
