@@ -263,7 +263,8 @@ def _ranges(values: list, max_steps: int | None) -> list[list]:
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | None = 8,
-                             store_path: str | None = None, as_of: str | None = None) -> DataFrame:
+                             store_path: str | None = None, as_of: str | None = None,
+                             through: str | None = None) -> DataFrame:
     """Rebuild staging and the fact load by load, in ascending load day.
 
     The raw table is split into consecutive load-day ranges (at most
@@ -272,7 +273,9 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
     Both tables are stored per trading month and a step rewrites only the
     months it touches; staging and fact commit together, so a stopped
     refresh resumes after the last committed step.  The end state equals a
-    full rebuild.  Only load days and touched months reach the driver.
+    full rebuild.  ``through`` stops after that load day (a partial
+    backfill that a later call continues).  Only load days and touched
+    months reach the driver.
     """
     from tickwright.operators.merge import merge_staging, upsert_fact
     from tickwright.operators.staging import staged_rows
@@ -284,6 +287,8 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
         dim_store.commit(wh.dim_company)
     dim = dim_store.read(S.struct(S.DIM_COMPANY_DDL))
     days = [r[0] for r in wh.raw.select("load_date").distinct().orderBy("load_date").collect()]
+    if through is not None:
+        days = [d for d in days if d <= _dt.date.fromisoformat(through)]
     done = store.meta().get("through")
     through = _dt.date.fromisoformat(done) if done else None
     for chunk in _ranges(days, max_steps):
