@@ -302,3 +302,32 @@ def adjustment_breaks(spark: SparkSession, root: str, tolerance: float = 0.005)
     """Days where a ticker's adj_close / close factor jumps."""
     from tickwright.operators.feed_checks import adjustment_breaks as breaks
     return breaks(Warehouse(spark, root).staging, tolerance)
+
+
+def sector_drawdown_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector (valid that day) and calendar month: the deepest drawdown
+    of any of its tickers from that ticker's running peak, with the ticker
+    and day (earliest day, then smallest ticker, on ties).  The ranking
+    keeps one row per group on each side of the shuffle."""
+    wh = Warehouse(spark, root)
+    rows = pit_join(returns.drawdown_series(wh.staging), wh.dim_company, how="inner", grain="date",
+                    carry=("sector",))
+    rows = rows.withColumn("year", F.year("price_date")).withColumn("month", F.month("price_date"))
+    worst = profiles.top_per_group(
+        rows, ["sector", "year", "month"],
+        [F.col("drawdown").desc(), F.col("price_date").asc(), F.col("ticker").asc()], 1)
+    return worst.select("sector", "year", "month", F.col("drawdown").alias("max_drawdown"),
+                        "ticker", "price_date")
+
+
+SECTOR_DRAWDOWN_SUMMARY_SQL = f"""{_W}, dd AS (
+  SELECT ticker, price_date,
+         1 - adj_close_price / max(adj_close_price) OVER (PARTITION BY ticker ORDER BY price_date
+                                                          ROWS UNBOUNDED PRECEDING) AS drawdown
+  FROM staging WHERE adj_close_price > 0),
+s AS (SELECT c.sector, dd.* FROM dd JOIN dim_company c ON dd.ticker = c.ticker
+       AND dd.price_date >= CAST(c.valid_from AS DATE) AND dd.price_date < CAST(c.valid_to AS DATE)),
+r AS (SELECT *, CAST(year(price_date) AS INTEGER) AS year, CAST(month(price_date) AS INTEGER) AS month,
+             row_number() OVER (PARTITION BY sector, year(price_date), month(price_date)
+                                ORDER BY drawdown DESC, price_date, ticker) AS rn FROM s)
+SELECT sector, year, month, drawdown AS max_drawdown, ticker, price_date FROM r WHERE rn = 1"""
