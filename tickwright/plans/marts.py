@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tickwright.operators import marts, scd2
 from tickwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tickwright.workspace import VersionedTable, new_dir
 
+log = logging.getLogger(__name__)
+
 STAGING_VIEW = "stg_stock_prices"
 FACT_ORDER = ["price_date", "ticker"]
 
@@ -95,8 +98,16 @@ def build_dim_company(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 def build_dim_date(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Calendar dimension 2020-01-01 .. 2030-12-30, replacing the table in full.
+
     It is part of the mart build over the raw table; the raw contents do not
-    change it."""
+    change it, but trading days outside the calendar are counted and logged,
+    since joins through the calendar drop them."""
+    outside = (Warehouse(spark, root).raw.select("date").where(
+        (F.col("date") < F.lit(marts.CALENDAR_START).cast("date"))
+        | (F.col("date") >= F.lit(marts.CALENDAR_END_EXCLUSIVE).cast("date")))
+        .agg(F.count_distinct("date")).first()[0])
+    if outside:
+        log.warning("%d trading days of the raw table fall outside the calendar", outside)
     store = VersionedTable(spark, store_path or new_dir(spark, "dim_date"))
     store.commit(marts.dim_date(spark), sort_by=["date_key"], partitions=1)
     return store.read(S.struct(S.DIM_DATE_DDL))
