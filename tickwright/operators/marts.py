@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tickwright import functions as TF
 from tickwright.operators.pit import pit_join
 from tickwright.operators.scd2 import OPEN_END_SENTINEL
+from tickwright.schemas import FACT_COLUMNS
 
 CALENDAR_START = "2020-01-01"
 CALENDAR_END_EXCLUSIVE = "2030-12-31"
@@ -54,15 +55,14 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START,
         (~weekend).alias("is_weekday"), weekend.alias("is_weekend"))
 
 
-def fact_daily_prices(staging: DataFrame, dim: DataFrame) -> DataFrame:
-    """Staged bars joined at date grain to the company version valid that
-    day (unmatched bars keep a null company_key), with the daily measures."""
-    joined = pit_join(staging, dim, how="left", grain="date", carry=("company_key",))
+def priced_bars(staging: DataFrame) -> DataFrame:
+    """Staged bars with their surrogate key and daily measures: the fact
+    without its company key (one row per staged row)."""
     o, h, lo, c = (F.col(x) for x in ("open_price", "high_price", "low_price", "close_price"))
-    return joined.select(
+    return staging.select(
         TF.surrogate_key((F.col("ticker"), T.StringType()),
                          (F.col("price_date"), T.DateType())).alias("price_key"),
-        "company_key", "price_date", "ticker", "open_price", "high_price", "low_price",
+        "price_date", "ticker", "open_price", "high_price", "low_price",
         "close_price", "adj_close_price", "volume",
         TF.daily_change(o, c).alias("daily_change"),
         TF.daily_pct_change(o, c).alias("daily_pct_change"),
@@ -71,6 +71,14 @@ def fact_daily_prices(staging: DataFrame, dim: DataFrame) -> DataFrame:
         "source_extracted_at", "warehouse_loaded_date")
 
 
+def fact_daily_prices(staging: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staged bars joined at date grain to the company version valid that
+    day (unmatched bars keep a null company_key), with the daily measures.
+    Versions of a ticker never overlap, so the join keeps one row per bar."""
+    joined = pit_join(priced_bars(staging), dim, how="left", grain="date", carry=("company_key",))
+    return joined.select(*FACT_COLUMNS)
+
+
 # Oracle fragments (DuckDB) over a history CTE named history and a staging CTE named staging.
 DIM_COMPANY_SQL = """
 SELECT md5(ticker || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) AS company_key,

@@ -30,7 +30,7 @@ def pit_join_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row with the version valid at its trading day's midnight;
     rows before a ticker's first version are dropped."""
     wh = Warehouse(spark, root)
-    joined = pit_join(wh.fact, wh.dim_company, how="inner", grain="timestamp")
+    joined = pit_join(wh.priced, wh.dim_company, how="inner", grain="timestamp")
     return joined.select("ticker", "price_date", "sector", "valid_from")
 
 
@@ -57,7 +57,7 @@ def sector_volatility(spark: SparkSession, root: str, since: str = DEFAULT_SINCE
     """Mean and sample deviation of daily percentage change per (sector,
     ticker) since a date, sector taken at the trading day's midnight."""
     wh = Warehouse(spark, root)
-    return _volatility(wh.fact, wh.dim_company, since, "timestamp")
+    return _volatility(wh.priced, wh.dim_company, since, "timestamp")
 
 
 def sector_volatility_top10(spark: SparkSession, root: str, since: str = DEFAULT_SINCE,
@@ -71,7 +71,7 @@ def sector_volatility_date_grain(spark: SparkSession, root: str, since: str = DE
     """Flagship ranking with the sector taken at date grain (a change day
     counts under the new sector)."""
     wh = Warehouse(spark, root)
-    return top_volatility(_volatility(wh.fact, wh.dim_company, since, "date"), n)
+    return top_volatility(_volatility(wh.priced, wh.dim_company, since, "date"), n)
 
 
 def sector_volatility_backdated(spark: SparkSession, root: str, since: str = DEFAULT_SINCE,
@@ -85,8 +85,7 @@ def sector_volatility_backdated(spark: SparkSession, root: str, since: str = DEF
     history = scd2.apply_snapshot(scd2.empty_history(spark), wh.classified_tickers, as_of,
                                   check_as_of=False)
     dim = marts.dim_company(scd2.backdate_first_versions(history, initial_valid_from), as_of)
-    fact = marts.fact_daily_prices(wh.staging, dim)
-    return top_volatility(_volatility(fact, dim, since, "timestamp"), n)
+    return top_volatility(_volatility(wh.priced, dim, since, "timestamp"), n)
 
 
 def current_companies(spark: SparkSession, root: str) -> DataFrame:

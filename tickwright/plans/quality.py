@@ -24,7 +24,7 @@ def check_unique_tickers(spark: SparkSession, root: str) -> DataFrame:
 def check_fact_company_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose ticker has no row in the company dimension."""
     wh = Warehouse(spark, root)
-    return quality.relationship_violations(wh.fact, wh.dim_company, "ticker").select(
+    return quality.relationship_violations(wh.priced, wh.dim_company, "ticker").select(
         "price_key", "ticker", "price_date")
 
 

@@ -16,7 +16,7 @@ DEFAULT_BENCHMARK = "QXINDX"
 def _fact_with_sector(wh: Warehouse) -> DataFrame:
     """Fact rows with the sector valid that day (date grain); rows without a
     version are dropped."""
-    return pit_join(wh.fact, wh.dim_company, how="inner", grain="date", carry=("sector",))
+    return pit_join(wh.priced, wh.dim_company, how="inner", grain="date", carry=("sector",))
 
 
 def close_to_close_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def close_to_close_returns(spark: SparkSession, root: str) -> DataFrame:
 def rolling_volatility_20d(spark: SparkSession, root: str, days: int = 20) -> DataFrame:
     """Sample deviation of daily percentage change over each ticker's last
     twenty staged trading days."""
-    return returns.rolling_volatility(Warehouse(spark, root).fact, days)
+    return returns.rolling_volatility(Warehouse(spark, root).priced, days)
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
 def beta_to_benchmark(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Slope and correlation of each ticker's daily percentage change against
     the benchmark symbol's on common days."""
-    return returns.beta_to_benchmark(Warehouse(spark, root).fact, benchmark)
+    return returns.beta_to_benchmark(Warehouse(spark, root).priced, benchmark)
 
 
 def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -68,17 +68,17 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_ohlc(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bars per ticker from the daily fact."""
-    return profiles.monthly_ohlc(Warehouse(spark, root).fact)
+    return profiles.monthly_ohlc(Warehouse(spark, root).priced)
 
 
 def top_movers_daily(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The five largest absolute daily percentage moves of each trading day."""
-    return profiles.top_movers(Warehouse(spark, root).fact, n)
+    return profiles.top_movers(Warehouse(spark, root).priced, n)
 
 
 def dollar_volume_leaders_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten tickers with the highest dollar volume in each month."""
-    return profiles.dollar_volume_leaders(Warehouse(spark, root).fact, n)
+    return profiles.dollar_volume_leaders(Warehouse(spark, root).priced, n)
 
 
 def sector_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +280,7 @@ def bar_anomaly_scores(spark: SparkSession, root: str, lookback: int = 60) -> Da
 def return_regime_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """One return-regime label per ticker from k-means over return profiles."""
     from tickwright.operators.regimes import cluster_regimes, return_profiles
-    labelled, _ = cluster_regimes(return_profiles(Warehouse(spark, root).fact), k)
+    labelled, _ = cluster_regimes(return_profiles(Warehouse(spark, root).priced), k)
     return labelled
 
 

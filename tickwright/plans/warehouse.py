@@ -57,6 +57,12 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return marts.fact_daily_prices(self.staging, self.dim_company)
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        """The fact's rows and measures without the company key; analyses
+        that do not need the key skip the date-grain dimension join."""
+        return marts.priced_bars(self.staging)
+
     @cached_property
     def sector_rules(self) -> DataFrame:
         """The warehouse's sector list, or the built-in one when it has none."""
