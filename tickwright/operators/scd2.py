@@ -119,7 +119,9 @@ def derive_history(snapshots: DataFrame, run_col: str = "snapshot_at", key: str
     tracked = list(tracked)
     present = validated_current(snapshots.select(run_col, key, *tracked), key, tracked, [run_col])
     by_run = Window.orderBy(run_col)
-    runs = (snapshots.select(run_col).distinct()
+    # Run instants come from the validated rows, so the snapshot table is
+    # scanned once; there is one row per run, a set bounded by the schedule.
+    runs = (present.select(run_col).distinct()
             .select(run_col, F.row_number().over(by_run).alias("__run"),
                     F.lead(run_col).over(by_run).alias("__next_at")))
     p = present.join(runs, run_col)
