@@ -195,10 +195,14 @@ class PartitionedStore:
                    else out.repartition(col))
             folder = f"{root}/{name}"
             out.write.partitionBy(col).parquet(folder)
-            written = self.spark.read.parquet(folder).select(F.col(col).cast("string")).distinct()
+            try:
+                written = [r[0] for r in self.spark.read.parquet(folder)
+                           .select(F.col(col).cast("string")).distinct().collect()]
+            except AnalysisException:
+                written = []
             old = tables.get(name, {})
             parts = {} if touched is None else {k: v for k, v in old.items() if k not in set(touched)}
-            for (value,) in written.collect():
+            for value in written:
                 parts[value] = f"{folder}/{col}={value}"
             tables[name] = parts
         self.log.commit_path(root, {**(meta or {}), "tables": tables})
