@@ -124,15 +124,19 @@ def build_fct_daily_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_
 
 
 def materialize_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                      target: str | None = None) -> dict[str, DataFrame]:
-    """Build and commit the company history, both dimensions and the fact
-    under ``target``; returns each table read back from storage, so later
-    steps start from stored data rather than the whole lineage."""
+                      target: str | None = None, with_history: bool = True) -> dict[str, DataFrame]:
+    """Build and commit the company history (unless ``with_history`` is
+    false), both dimensions and the fact under ``target``; returns each table
+    read back from storage, so later steps start from stored data rather than
+    the whole lineage."""
     target = target or new_dir(spark, "marts")
     wh = Warehouse(spark, root, as_of)
-    history = VersionedTable(spark, f"{target}/dim_company_snapshot")
-    history.commit(wh.history)
-    hist_df = history.read(S.struct(S.HISTORY_DDL))
+    if with_history:
+        history = VersionedTable(spark, f"{target}/dim_company_snapshot")
+        history.commit(wh.history)
+        hist_df = history.read(S.struct(S.HISTORY_DDL))
+    else:
+        hist_df = wh.history
     dim = VersionedTable(spark, f"{target}/dim_company")
     dim.commit(marts.dim_company(hist_df, as_of))
     dim_df = dim.read(S.struct(S.DIM_COMPANY_DDL))
@@ -140,7 +144,8 @@ def materialize_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     cal.commit(marts.dim_date(spark), sort_by=["date_key"], partitions=1)
     fact = VersionedTable(spark, f"{target}/fct_daily_prices")
     fact.commit(marts.fact_daily_prices(wh.staging, dim_df), sort_by=FACT_ORDER)
-    return {"dim_company_snapshot": hist_df, "dim_company": dim_df,
+    built = {"dim_company_snapshot": hist_df} if with_history else {}
+    return {**built, "dim_company": dim_df,
             "dim_date": cal.read(S.struct(S.DIM_DATE_DDL)),
             "fct_daily_prices": fact.read(S.struct(S.FACT_DDL))}
 

@@ -46,7 +46,7 @@ def quality_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     marts are materialised first, so each check scans stored tables instead
     of recomputing the fact."""
     wh = Warehouse(spark, root, as_of)
-    built = materialize_marts(spark, root, as_of, target)
+    built = materialize_marts(spark, root, as_of, target, with_history=False)
     return quality.quality_report(wh.raw, built["dim_company"], built["dim_date"],
                                   built["fct_daily_prices"])
 

@@ -120,7 +120,9 @@ class VersionedTable:
         """Write a not-yet-committed version; returns its directory."""
         data_path = f"{self.path}/data/v-{uuid.uuid4().hex}"
         out = df
-        if sort_by:
+        if sort_by and partitions == 1:
+            out = out.coalesce(1).sortWithinPartitions(*sort_by)
+        elif sort_by:
             out = (out.repartitionByRange(partitions, *sort_by) if partitions
                    else out.repartitionByRange(*sort_by))
             out = out.sortWithinPartitions(*sort_by)
