@@ -127,3 +127,12 @@ def test_stream_restart_loads_each_key_once(spark):
     raw_load.stream_raw_load(spark, src, store, "2024-01-11", ckpt)
     got = {r.source_file: r["count"] for r in store.table().groupBy("source_file").count().collect()}
     assert got == {"k1": 2, "k2": 3}
+
+
+def test_html_rows_and_cells_without_closing_tags(spark):
+    # Page made up for the test: rows and cells left unclosed, as HTML allows.
+    page = ("<table><tr><th>Name<th>Symbol<tr><td>Alpha<td><b>AAA</b>"
+            "<tr><td>Beta<td> BB.C </table><table><tr><th>Symbol<tr><td>ZZZ</table>")
+    pages = spark.createDataFrame([(7, dt.datetime(2024, 1, 1, tzinfo=UTC), "u", page)], S.struct(S.PAGES_DDL))
+    got = [tuple(r) for r in html.table_symbols(pages).orderBy("position").collect()]
+    assert got == [(7, 2, "AAA"), (7, 3, "BB-C")]

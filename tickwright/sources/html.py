@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import strip_tags, url_path, vendor_symbol
 
+# Rows and cells end at their closing tag or, since HTML lets both be
+# omitted, where the next row or cell (or the table) begins.
 FIRST_TABLE = r"(?is)<table\b.*?</table\s*>"
-ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
+ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</tbody|</thead|</tfoot|</table|$)"
+HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)(?=</th\s*>|<t[dh]\b|$)"
+CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</t[dh]\s*>|<t[dh]\b|$)"
 
 
 def table_symbols(pages: DataFrame, header: str = "Symbol") -> DataFrame:
