@@ -4,6 +4,7 @@ filters and column pruning reach the Parquet scans."""
 import contextlib
 import io
 
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tickwright.plans import analytics, ingest, marts
 from tickwright.plans.warehouse import Warehouse
@@ -47,3 +48,17 @@ def test_fact_slice_pushes_date_bounds(spark):
 def test_point_in_time_joins_are_hash_joins(spark):
     plan = _plan(marts.Warehouse(spark, data_dir("sf0.01")).fact)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_flagship_over_stored_marts_reads_few_fact_columns(spark):
+    import tempfile
+    root = data_dir("sf0.01")
+    target = tempfile.mkdtemp(prefix="marts-")
+    marts.build_marts(spark, root, target=target).collect()
+    stored = analytics.sector_volatility_top10(spark, root, marts=target)
+    fresh = analytics.sector_volatility_top10(spark, root)
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in fresh.collect()], ordered=True)
+    plan = _plan(stored)
+    fact_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "daily_pct_change" in line]
+    assert fact_scan and "open_price" not in fact_scan[0] and "volume" not in fact_scan[0]
+    assert "GreaterThanOrEqual(price_date,2025-01-01)" in plan

@@ -26,19 +26,21 @@ def pit_join_date(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("ticker", "price_date", "sector", "valid_from")
 
 
-def pit_join_timestamp(spark: SparkSession, root: str) -> DataFrame:
+def pit_join_timestamp(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Each fact row with the version valid at its trading day's midnight;
     rows before a ticker's first version are dropped."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, marts=marts)
     joined = pit_join(wh.priced, wh.dim_company, how="inner", grain="timestamp")
     return joined.select("ticker", "price_date", "sector", "valid_from")
 
 
 def fact_slice(spark: SparkSession, root: str, start: str = DEFAULT_SINCE,
-               end: str | None = None, ticker: str | None = None) -> DataFrame:
+               end: str | None = None, ticker: str | None = None,
+               marts: str | None = None) -> DataFrame:
     """Fact rows with start <= price_date < end, optionally one ticker.  The
-    date bounds reach the raw Parquet scan as pushed filters."""
-    fact = Warehouse(spark, root).fact
+    date bounds reach the Parquet scan as pushed filters (of the raw table,
+    or of the stored fact, whose files are sorted by date, with ``marts``)."""
+    fact = Warehouse(spark, root, marts=marts).fact
     cond = F.col("price_date") >= F.lit(start).cast("date")
     if end is not None:
         cond = cond & (F.col("price_date") < F.lit(end).cast("date"))
@@ -53,24 +55,25 @@ def _volatility(fact: DataFrame, dim: DataFrame, since: str, grain: str) -> Data
         "sector", "ticker", "avg_daily_return", "volatility", "trading_days")
 
 
-def sector_volatility(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
+def sector_volatility(spark: SparkSession, root: str, since: str = DEFAULT_SINCE,
+                      marts: str | None = None) -> DataFrame:
     """Mean and sample deviation of daily percentage change per (sector,
     ticker) since a date, sector taken at the trading day's midnight."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, marts=marts)
     return _volatility(wh.priced, wh.dim_company, since, "timestamp")
 
 
 def sector_volatility_top10(spark: SparkSession, root: str, since: str = DEFAULT_SINCE,
-                            n: int = 10) -> DataFrame:
+                            n: int = 10, marts: str | None = None) -> DataFrame:
     """The ten most volatile (sector, ticker) groups since a date."""
-    return top_volatility(sector_volatility(spark, root, since), n)
+    return top_volatility(sector_volatility(spark, root, since, marts), n)
 
 
 def sector_volatility_date_grain(spark: SparkSession, root: str, since: str = DEFAULT_SINCE,
-                                 n: int = 10) -> DataFrame:
+                                 n: int = 10, marts: str | None = None) -> DataFrame:
     """Flagship ranking with the sector taken at date grain (a change day
     counts under the new sector)."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, marts=marts)
     return top_volatility(_volatility(wh.priced, wh.dim_company, since, "date"), n)
 
 

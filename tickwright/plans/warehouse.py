@@ -21,10 +21,26 @@ DEFAULT_AS_OF = "2026-01-02 22:00:00"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF):
+    """Every layer of one warehouse.  With ``marts`` (a folder written by
+    ``build_marts``) the company history, dimension and fact are read from
+    their stored versions instead of being recomputed from the raw tables."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 marts: str | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.marts = marts.rstrip("/") if marts else None
+
+    def _stored(self, name: str, ddl: str) -> DataFrame | None:
+        if self.marts is None:
+            return None
+        from tickwright import schemas as S
+        from tickwright.workspace import VersionedTable
+        table = VersionedTable(self.spark, f"{self.marts}/{name}").read(S.struct(ddl))
+        if table is None:
+            raise ValueError(f"no committed {name} under {self.marts}")
+        return table
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -43,11 +59,15 @@ class Warehouse:
 
     @cached_property
     def history(self) -> DataFrame:
-        return scd2.derive_history(self.table("company_snapshots"))
+        from tickwright.schemas import HISTORY_DDL
+        stored = self._stored("dim_company_snapshot", HISTORY_DDL)
+        return stored if stored is not None else scd2.derive_history(self.table("company_snapshots"))
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return marts.dim_company(self.history, self.as_of)
+        from tickwright.schemas import DIM_COMPANY_DDL
+        stored = self._stored("dim_company", DIM_COMPANY_DDL)
+        return stored if stored is not None else marts.dim_company(self.history, self.as_of)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -55,12 +75,16 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.fact_daily_prices(self.staging, self.dim_company)
+        from tickwright.schemas import FACT_DDL
+        stored = self._stored("fct_daily_prices", FACT_DDL)
+        return stored if stored is not None else marts.fact_daily_prices(self.staging, self.dim_company)
 
     @cached_property
     def priced(self) -> DataFrame:
         """The fact's rows and measures without the company key; analyses
         that do not need the key skip the date-grain dimension join."""
+        if self.marts is not None:
+            return self.fact.drop("company_key")
         return marts.priced_bars(self.staging)
 
     @cached_property
