@@ -40,7 +40,8 @@ def test_stream_dedup_equals_batch_staging_and_restarts_cleanly(spark):
     for key in ("k0", "k1"):
         part = [r for r in rows if r[-1] == key]
         spark.createDataFrame(part, S.struct(S.LANDING_DDL)).coalesce(1).write.mode("append").parquet(src)
-    table = PartitionedStore(spark, tempfile.mkdtemp(prefix="stg-"), trading_month(), "month")
+    table = PartitionedStore(spark, tempfile.mkdtemp(prefix="stg-"), trading_month(), "month",
+                             cluster_by=["price_date", "ticker"])
     ckpt = os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "c")
     staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
     for key in ("k3", "k2"):

@@ -242,7 +242,8 @@ def staging_merge_upsert(spark: SparkSession, root: str, load_day: str = DEFAULT
     from tickwright.operators.merge import merge_staging
     from tickwright.operators.staging import staged_rows
     wh = Warehouse(spark, root)
-    store = PartitionedStore(spark, store_path or new_dir(spark, "staging"), trading_month(), "month")
+    store = PartitionedStore(spark, store_path or new_dir(spark, "staging"), trading_month(), "month",
+                             cluster_by=["price_date", "ticker"])
     if not store.parts("staging"):
         store.commit({"staging": (wh.staging, None)}, meta={"source": "raw table"})
     raw, pending = _run_load(spark, root, load_day)
@@ -281,7 +282,8 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
     from tickwright.operators.staging import staged_rows
     from tickwright.plans.warehouse import DEFAULT_AS_OF
     wh = Warehouse(spark, root, as_of or DEFAULT_AS_OF)
-    store = PartitionedStore(spark, store_path or new_dir(spark, "fact_refresh"), trading_month(), "month")
+    store = PartitionedStore(spark, store_path or new_dir(spark, "fact_refresh"), trading_month(), "month",
+                             cluster_by=["price_date", "ticker"])
     dim_store = VersionedTable(spark, f"{store.log.path}/_dim_company")
     if dim_store.latest() is None:
         dim_store.commit(wh.dim_company)

@@ -159,11 +159,15 @@ class PartitionedStore:
     one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_expr: Column, part_name: str = "part"):
+    def __init__(self, spark: SparkSession, path: str, part_expr: Column, part_name: str = "part",
+                 cluster_by: list[str] | None = None):
         self.log = VersionedTable(spark, path)
         self.spark = spark
         self.part_expr = part_expr
         self.part_name = part_name
+        # Columns that order rows inside a partition; they also let a large
+        # partition value spread over several tasks and files.
+        self.cluster_by = cluster_by or []
 
     def meta(self) -> dict:
         rec = self.log.latest()
@@ -192,7 +196,7 @@ class PartitionedStore:
         col = f"__{self.part_name}"
         for name, (rows, touched) in updates.items():
             out = rows.withColumn(col, self.part_expr)
-            keys = (sort_by or {}).get(name)
+            keys = (sort_by or {}).get(name) or self.cluster_by
             out = (out.repartitionByRange(col, *keys).sortWithinPartitions(*keys) if keys
                    else out.repartition(col))
             folder = f"{root}/{name}"
