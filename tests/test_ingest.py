@@ -136,3 +136,10 @@ def test_html_rows_and_cells_without_closing_tags(spark):
     pages = spark.createDataFrame([(7, dt.datetime(2024, 1, 1, tzinfo=UTC), "u", page)], S.struct(S.PAGES_DDL))
     got = [tuple(r) for r in html.table_symbols(pages).orderBy("position").collect()]
     assert got == [(7, 2, "AAA"), (7, 3, "BB-C")]
+
+
+def test_partition_name_uses_the_first_marker(spark):
+    df = spark.createDataFrame([("raw/date=2024-01-05/x/raw/date=9/p",), ("raw/date=2024-01-06",), ("other",)],
+                               "object_key STRING")
+    got = [r[0] for r in df.select(lake.partition_name(F.col("object_key"))).collect()]
+    assert got == ["2024-01-05", "2024-01-06", None]

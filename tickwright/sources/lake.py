@@ -21,9 +21,8 @@ PRICE_FILE_PATTERN = ".*prices.parquet"
 
 
 def partition_name(key):
-    """Text between 'raw/date=' and the next '/', null when absent."""
-    return F.when(key.contains(RUN_PREFIX),
-                  F.substring_index(F.substring_index(key, RUN_PREFIX, -1), "/", 1))
+    """Text between the first 'raw/date=' and the next '/', null when absent."""
+    return F.when(key.contains(RUN_PREFIX), F.regexp_extract(key, r"raw/date=([^/]*)", 1))
 
 
 def latest_partition(objects: DataFrame) -> DataFrame:
