@@ -143,3 +143,19 @@ def test_partition_name_uses_the_first_marker(spark):
                                "object_key STRING")
     got = [r[0] for r in df.select(lake.partition_name(F.col("object_key"))).collect()]
     assert got == ["2024-01-05", "2024-01-06", None]
+
+
+def test_compaction_keeps_rows_and_ledger(spark):
+    path = tempfile.mkdtemp(prefix="raw-")
+    store = RawStore(spark, path)
+    keys = [f"raw/date=2024-01-1{i}/part-000/prices.parquet" for i in range(3)]
+    for i, key in enumerate(keys):
+        store.load(_landing(spark, key, i + 1), _objects(spark, (key, 10 + i)), "2024-01-20")
+    before = sorted(map(tuple, store.table().collect()), key=str)
+    assert store.compact() == 3
+    fresh = RawStore(spark, path)
+    assert len(fresh.active()) == 1
+    assert sorted(map(tuple, fresh.table().collect()), key=str) == before
+    assert fresh.ledger().count() == 3
+    again = fresh.load(_landing(spark, keys[0], 1), _objects(spark, (keys[0], 10)), "2024-01-21")
+    assert again.files == 0
