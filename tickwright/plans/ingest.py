@@ -154,6 +154,23 @@ def missing_tickers(spark: SparkSession, root: str, as_of=DEFAULT_EXTRACT_AS_OF,
     return extract.missing_symbols(symbols, rows)
 
 
+def listed_without_bars(spark: SparkSession, root: str, days: int = 10) -> DataFrame:
+    """Symbols on each listing address's newest fetch whose latest staged
+    bar is more than ``days`` days older than the newest staged day (or that
+    have none): the listing and the price store drifting apart.  Only the
+    newest staged day reaches the driver."""
+    wh = Warehouse(spark, root)
+    listed = (html.table_symbols(html.latest_listing_pages(wh.table("constituent_pages")))
+              .where(F.col("symbol").isNotNull()).select("symbol").distinct())
+    last = wh.staging.groupBy("ticker").agg(F.max("price_date").alias("last_bar_date"))
+    newest = wh.staging.agg(F.max("price_date")).first()[0]
+    joined = listed.join(last, F.col("symbol") == F.col("ticker"), "left")
+    horizon = F.lit(newest).cast("date") if newest is not None else F.lit(None).cast("date")
+    stale = F.col("last_bar_date").isNull() | (F.datediff(horizon, F.col("last_bar_date")) > days)
+    return joined.where(stale).select(
+        "symbol", "last_bar_date", F.datediff(horizon, F.col("last_bar_date")).alias("days_since"))
+
+
 # -- the raw table --------------------------------------------------------
 
 def raw_store(spark: SparkSession, root: str, store_path: str | None = None) -> RawStore:
@@ -487,3 +504,19 @@ def _fact_sql() -> str:
 
 
 INCREMENTAL_FACT_REFRESH_SQL = _fact_sql()
+
+
+def _listed_without_bars_sql() -> str:
+    from tickwright.plans.warehouse import WAREHOUSE_CTES
+    return _PAGE_SYMBOLS.replace("WITH t AS", f"WITH {WAREHOUSE_CTES}, t AS", 1) + """,
+newest AS (SELECT split_part(url, '?', 1) AS url_path, max(fetched_at) AS fa FROM constituent_pages GROUP BY 1),
+listed AS (SELECT DISTINCT p.symbol FROM page_symbols p JOIN newest n
+           ON split_part(p.url, '?', 1) = n.url_path AND p.fetched_at = n.fa WHERE p.symbol IS NOT NULL),
+last AS (SELECT ticker, max(price_date) AS last_bar_date FROM staging GROUP BY ticker),
+horizon AS (SELECT max(price_date) AS d FROM staging)
+SELECT l.symbol, last.last_bar_date, CAST(horizon.d - last.last_bar_date AS INTEGER) AS days_since
+FROM listed l CROSS JOIN horizon LEFT JOIN last ON last.ticker = l.symbol
+WHERE last.last_bar_date IS NULL OR horizon.d - last.last_bar_date > 10"""
+
+
+LISTED_WITHOUT_BARS_SQL = _listed_without_bars_sql()
