@@ -331,3 +331,23 @@ r AS (SELECT *, CAST(year(price_date) AS INTEGER) AS year, CAST(month(price_date
              row_number() OVER (PARTITION BY sector, year(price_date), month(price_date)
                                 ORDER BY drawdown DESC, price_date, ticker) AS rn FROM s)
 SELECT sector, year, month, drawdown AS max_drawdown, ticker, price_date FROM r WHERE rn = 1"""
+
+
+STALE_PRICE_RUNS_SQL = f"""{_W}, m AS (
+  SELECT ticker, price_date, close_price,
+         CASE WHEN lag(close_price) OVER (PARTITION BY ticker ORDER BY price_date) IS NOT DISTINCT FROM close_price
+              THEN 0 ELSE 1 END AS new_run
+  FROM staging),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY ticker ORDER BY price_date ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT ticker, min(price_date) AS run_start, max(price_date) AS run_end, count(*) AS days,
+       any_value(close_price) AS close_price
+FROM r GROUP BY ticker, run HAVING count(*) >= 3"""
+
+ADJUSTMENT_BREAKS_SQL = f"""{_W}, f AS (
+  SELECT ticker, price_date,
+         CASE WHEN close_price > 0 AND adj_close_price IS NOT NULL THEN adj_close_price / close_price END AS factor
+  FROM staging),
+l AS (SELECT *, lag(factor) OVER w AS prev_factor, lag(price_date) OVER w AS prev_date
+      FROM f WINDOW w AS (PARTITION BY ticker ORDER BY price_date))
+SELECT ticker, price_date, prev_date, prev_factor, factor, factor / prev_factor - 1 AS change
+FROM l WHERE prev_factor > 0 AND abs(factor / prev_factor - 1) > 0.005"""
