@@ -30,7 +30,7 @@ def load_batch(store: RawStore, batch: DataFrame, batch_id: int, load_day: str)
 
 
 def stream_raw_load(spark: SparkSession, source_dir: str, store: RawStore, load_day: str,
-                    checkpoint: str, max_files_per_trigger: int = 1):
+                    checkpoint: str, max_files_per_trigger: int = 1000):
     """Run the stream over every file available now."""
     stream = read_landing_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(

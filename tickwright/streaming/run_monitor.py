@@ -28,7 +28,7 @@ def run_stats(stream):
 
 
 def stream_run_monitor(spark: SparkSession, source_dir: str, table: VersionedTable,
-                       checkpoint: str, max_files_per_trigger: int = 1):
+                       checkpoint: str, max_files_per_trigger: int = 1000):
     from pyspark.sql import types as T
     schema = T.StructType.fromDDL(RUN_MONITOR_DDL)
     stats = run_stats(read_landing_stream(spark, source_dir, max_files_per_trigger))

@@ -46,7 +46,7 @@ def upsert_partitions(store: PartitionedStore, updates: DataFrame, batch_id: int
 
 
 def stream_staging(spark: SparkSession, source_dir: str, store: PartitionedStore, load_day: str,
-                   checkpoint: str, max_files_per_trigger: int = 1):
+                   checkpoint: str, max_files_per_trigger: int = 1000):
     """Stream landing files into a staging table stored per trading month."""
     stream = read_landing_stream(spark, source_dir, max_files_per_trigger)
     latest = dedup_latest(staged_rows(typed_landing(stream, load_day)))
