@@ -45,12 +45,15 @@ def table_symbols(pages: DataFrame, header: str = "Symbol") -> DataFrame:
 
 
 def latest_listing_pages(pages: DataFrame, as_of=None) -> DataFrame:
-    """Pages of each listing address's newest fetch (at or before ``as_of``)."""
+    """Pages of each listing address's newest fetch (at or before ``as_of``).
+
+    The newest instant per address is a small aggregate joined back to the
+    pages, so page bodies never travel through a shuffle."""
     rows = pages.withColumn("url_path", url_path(F.col("url")))
     if as_of is not None:
         rows = rows.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
-    newest = F.max("fetched_at").over(Window.partitionBy("url_path"))
-    return rows.withColumn("__newest", newest).where(F.col("fetched_at") == F.col("__newest")).drop("__newest")
+    newest = rows.groupBy("url_path").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(newest, ["url_path", "fetched_at"], "left_semi")
 
 
 def listing_symbols(pages: DataFrame) -> DataFrame:
