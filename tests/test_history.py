@@ -112,10 +112,13 @@ def test_sector_changes_skip_gaps(spark):
         ("BBB", T2, "Energy", "Consumer")]
 
 
-def test_default_sector_rules(spark):
-    from tickwright.operators.sectors import classify_sector, default_sector_rules
-    rules = default_sector_rules(spark)
-    assert rules.count() == 69
-    tickers = spark.createDataFrame([("AAPL",), ("BRK-B",), ("XOM",)], "ticker STRING")
-    got = {r.ticker: r.sector for r in classify_sector(tickers, rules).collect()}
-    assert got == {"AAPL": "Technology", "BRK-B": "Other", "XOM": "Energy"}
+def test_sectors_follow_the_rules_and_need_their_table(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from tickwright.operators.sectors import classify_sector
+    from tickwright.plans.warehouse import Warehouse
+    rules = spark.createDataFrame([("AAA", "Energy")], "symbol STRING, sector STRING")
+    tickers = spark.createDataFrame([("AAA",), ("BRK-B",)], "ticker STRING")
+    assert {r.ticker: r.sector for r in classify_sector(tickers, rules).collect()} == {"AAA": "Energy", "BRK-B": "Other"}
+    with pytest.raises(AnalysisException):
+        Warehouse(spark, str(tmp_path)).sector_rules.count()

@@ -57,17 +57,23 @@ def test_extraction_rerun_replaces_only_its_partition(spark):
     first = ingest.extract_run(spark, root, landing_root=landing_root)
     other = ingest.extract_run(spark, root, as_of="2025-06-30 22:00:00", landing_root=landing_root)
     again = ingest.extract_run(spark, root, landing_root=landing_root)
-    assert again.path != first.path and again.rows.count() == first.rows.count()
-    kept = VersionedTable(spark, f"{landing_root}/run_date={other.run_date}").latest()["data_path"]
-    assert kept == other.path
+    assert again.path == first.path
+    rows = spark.read.parquet(landing_root)
+    assert {str(r.run_date): r["count"] for r in rows.groupBy("run_date").count().collect()} == {
+        run.run_date: run.rows.count() for run in (again, other)}
+    # A window without days returns no data: the run fails and the partition stays.
+    before = spark.read.parquet(first.path).count()
+    with pytest.raises(RuntimeError):
+        ingest.extract_run(spark, root, years_back=0, landing_root=landing_root)
+    assert spark.read.parquet(first.path).count() == before > 0
 
 
 def test_fact_refresh_resumes_after_a_partial_run(spark):
     root = data_dir("sf0.001")
     store = tempfile.mkdtemp(prefix="refresh-")
     days = sorted(r[0] for r in Warehouse(spark, root).raw.select("load_date").distinct().collect())
-    ingest.incremental_fact_refresh(spark, root, max_steps=None, store_path=store,
+    ingest.incremental_fact_refresh(spark, root, store_path=store,
                                     through=days[len(days) // 2].isoformat())
-    resumed = ingest.incremental_fact_refresh(spark, root, max_steps=None, store_path=store)
+    resumed = ingest.incremental_fact_refresh(spark, root, store_path=store)
     full = Warehouse(spark, root).fact
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

@@ -28,10 +28,11 @@ def bar_features(staging: DataFrame) -> DataFrame:
         F.when(vol > 0, F.log(vol)).alias("log_volume"))
 
 
-def anomaly_scores(staging: DataFrame, lookback: int = 60, min_history: int = 10) -> DataFrame:
+def anomaly_scores(staging: DataFrame, lookback: int = 60, min_history: int = 2) -> DataFrame:
     """Per bar: z-score of each feature against the previous ``lookback``
-    days and ``anomaly_score`` = the largest absolute z-score (null until a
-    feature has ``min_history`` prior values)."""
+    days and ``anomaly_score`` = the largest absolute z-score.  A feature counts
+    from ``min_history`` prior values that differ; ``history_days`` says how
+    many bars the score rests on."""
     feats = bar_features(staging)
     hist = Window.partitionBy("ticker").orderBy("price_date").rowsBetween(-lookback, -1)
     cols = []
@@ -41,6 +42,6 @@ def anomaly_scores(staging: DataFrame, lookback: int = 60, min_history: int = 10
         sd = F.stddev_samp(f).over(hist)
         z = F.when((n >= min_history) & (sd > 0), (F.col(f) - mean) / sd)
         cols.append(z.alias(f"{f}_z"))
-    scored = feats.select("ticker", "price_date", *cols)
+    scored = feats.select("ticker", "price_date", F.count(F.lit(1)).over(hist).alias("history_days"), *cols)
     absz = [F.abs(F.col(f"{f}_z")) for f in FEATURES]
     return scored.withColumn("anomaly_score", F.greatest(*absz))

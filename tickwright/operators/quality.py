@@ -7,11 +7,14 @@ returns one row of failure counts per check.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Checks reported but not failing a run: the dimension keeps one row per
 # version, so any ticker with history repeats.
 WARNING_CHECKS = {("unique", "dim_company", "ticker")}
@@ -58,10 +61,13 @@ def _row(check: str, table: str, column: str, failures) -> DataFrame:
                            F.col("failures").cast("bigint").alias("failures"))
 
 
-def _null_counts(df: DataFrame, table: str, columns: list[str]) -> list[DataFrame]:
-    """Not-null failure counts of several columns from one scan."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return [_row("not_null", table, c, counts.select(F.col(c).alias("failures"))) for c in columns]
+def _null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Not-null failure counts of several columns: one scan, whose single row
+    unfolds into a row per column."""
+    counts = df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("failures"))
+                              for c in columns]).alias("counts"))
+    return counts.select(F.inline("counts")).select(
+        F.lit("not_null").alias("check"), F.lit(table).alias("table_name"), "column_name", F.col("failures").cast("bigint"))
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -72,14 +78,14 @@ def quality_report(raw: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
                    fact: DataFrame) -> DataFrame:
     """Failure counts of the sixteen checks; passed = no failures."""
     parts = [
-        *_null_counts(raw, "price_bars", ["date", "ticker", "close"]),
+        _null_counts(raw, "price_bars", ["date", "ticker", "close"]),
         _row("unique", "dim_company", "company_key", _count(unique_violations(dim_company, "company_key"))),
-        *_null_counts(dim_company, "dim_company", ["company_key", "ticker"]),
+        _null_counts(dim_company, "dim_company", ["company_key", "ticker"]),
         _row("unique", "dim_company", "ticker", _count(unique_violations(dim_company, "ticker"))),
         _row("unique", "dim_date", "date_key", _count(unique_violations(dim_date, "date_key"))),
-        *_null_counts(dim_date, "dim_date", ["date_key"]),
+        _null_counts(dim_date, "dim_date", ["date_key"]),
         _row("unique", "fct_daily_prices", "price_key", _count(unique_violations(fact, "price_key"))),
-        *_null_counts(fact, "fct_daily_prices", ["price_key", "ticker", "price_date", "close_price"]),
+        _null_counts(fact, "fct_daily_prices", ["price_key", "ticker", "price_date", "close_price"]),
         _row("relationships", "fct_daily_prices", "ticker",
              _count(relationship_violations(fact, dim_company, "ticker"))),
         _row("one_current_per_ticker", "dim_company", "ticker", _count(one_current_violations(dim_company))),
@@ -95,3 +101,14 @@ def failed_checks(report: DataFrame) -> DataFrame:
         cond = cond & ~((F.col("check") == check) & (F.col("table_name") == table)
                         & (F.col("column_name") == column))
     return report.where(~F.col("passed") & cond)
+
+
+def require_passed(report: DataFrame) -> None:
+    """Fails the run if a check does; warning checks are only logged.  The
+    report has a row per check, so it is small."""
+    failed = {(r["check"], r["table_name"], r["column_name"]): r["failures"] for r in report.where(~F.col("passed")).collect()}
+    for name in failed.keys() & WARNING_CHECKS:
+        log.warning("check %s: %d failures", " ".join(name), failed[name])
+    errors = {name: n for name, n in failed.items() if name not in WARNING_CHECKS}
+    if errors:
+        raise ValueError("data checks failed: " + "; ".join(f"{' '.join(name)}: {n}" for name, n in sorted(errors.items())))

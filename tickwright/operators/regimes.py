@@ -17,21 +17,25 @@ from pyspark.sql import functions as F
 PROFILE = ["mean_ret", "vol", "skew", "kurt", "up_share"]
 
 
-def return_profiles(fact: DataFrame, min_days: int = 20) -> DataFrame:
+def return_profiles(fact: DataFrame) -> DataFrame:
+    """One profile per ticker; null where a short or flat history leaves a value
+    undefined."""
     x = F.col("daily_pct_change")
-    prof = fact.where(x.isNotNull()).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("days"), F.avg(x).alias("mean_ret"), F.stddev_samp(x).alias("vol"),
+    prof = fact.groupBy("ticker").agg(
+        F.count(x).alias("days"), F.avg(x).alias("mean_ret"), F.stddev_samp(x).alias("vol"),
         F.skewness(x).alias("skew"), F.kurtosis(x).alias("kurt"),
         F.avg((x > 0).cast("double")).alias("up_share"))
-    usable = F.lit(True)
-    for c in PROFILE:
-        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
-    return prof.where((F.col("days") >= min_days) & usable)
+    return prof.select("ticker", "days", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in PROFILE])
 
 
 def cluster_regimes(profiles: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFrame, object]:
-    """Cluster label per ticker and the fitted pipeline pieces (scaler, model)."""
-    assembled = VectorAssembler(inputCols=PROFILE, outputCol="raw").transform(profiles)
+    """Cluster label per ticker and the fitted pipeline pieces (scaler, model).
+
+    An undefined value counts as the mean over all tickers, so it does not sway
+    the label.  ``profiles`` is read several times; pass a stored table."""
+    means = profiles.agg(*[F.avg(c).alias(c) for c in PROFILE]).first()
+    filled = profiles.fillna({c: means[c] or 0.0 for c in PROFILE})
+    assembled = VectorAssembler(inputCols=PROFILE, outputCol="raw").transform(filled)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="regime", maxIter=50).fit(scaled)

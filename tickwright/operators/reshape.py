@@ -36,19 +36,3 @@ def wide_to_long(wide: DataFrame, symbols: list[str], date_col: str = "date",
     close = F.col("close")
     names = [normalize_name(f) for f in fields]
     return long.where(close.isNotNull() & ~F.isnan(close)).select("date", *names, "ticker")
-
-
-def missing_symbols(wide: DataFrame, symbols: list[str]) -> list[str]:
-    """Requested symbols with no columns in the wide frame."""
-    return [s for s in symbols if wide_column(s, "Close") not in wide.columns]
-
-
-def union_frames(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates; columns missing
-    from a frame become nulls."""
-    if not frames:
-        raise ValueError("no frames to union")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

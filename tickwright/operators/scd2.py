@@ -41,7 +41,8 @@ def version_id(key: Column, valid_from: Column) -> Column:
                              F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
 
 
-def _ts(value) -> Column:
+def wall_clock(value) -> Column:
+    """A zone-less instant, the same in every session time zone."""
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, _dt.datetime):
@@ -82,7 +83,7 @@ def apply_snapshot(history: DataFrame, current: DataFrame, as_of,
         as_of_value = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
         if bound is not None and as_of_value < bound:
             raise ValueError(f"as_of {as_of_value} is earlier than the recorded bound {bound}")
-    at = _ts(as_of)
+    at = wall_clock(as_of)
     cur = validated_current(current, key, tracked).select(
         key, *[F.col(c).alias(f"__c_{c}") for c in tracked], F.lit(True).alias("__in_cur"))
     open_versions = history.where(F.col("valid_to").isNull()).select(
@@ -145,7 +146,7 @@ def backdate_first_versions(history: DataFrame, initial_valid_from, key: str = "
     """Move each key's earliest version start back to ``initial_valid_from``
     so prices before the first snapshot still find a version."""
     first = F.min("valid_from").over(Window.partitionBy(key))
-    start = F.when(F.col("valid_from") == first, _ts(initial_valid_from)).otherwise(F.col("valid_from"))
+    start = F.when(F.col("valid_from") == first, wall_clock(initial_valid_from)).otherwise(F.col("valid_from"))
     out = history.withColumn("valid_from", start)
     return out.withColumn("scd_id", version_id(F.col(key), F.col("valid_from"))).select(*history.columns)
 

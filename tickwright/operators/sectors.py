@@ -7,25 +7,6 @@ from pyspark.sql import functions as F
 
 OTHER_SECTOR = "Other"
 
-# Built-in classification used when a warehouse has no sector_rules table:
-# sector -> symbols (vendor form), in the order they are listed.
-DEFAULT_SECTOR_RULES = {
-    "Technology": ["AAPL", "MSFT", "NVDA", "GOOGL", "GOOG", "META", "AMZN", "TSLA", "AVGO", "ORCL",
-                   "CRM", "ADBE", "CSCO", "AMD", "INTC", "IBM", "QCOM", "TXN", "NOW", "INTU"],
-    "Financials": ["JPM", "BAC", "WFC", "C", "GS", "MS", "AXP", "BLK", "SCHW", "V", "MA", "PYPL",
-                   "COF", "USB", "PNC"],
-    "Healthcare": ["UNH", "JNJ", "PFE", "LLY", "MRK", "ABBV", "TMO", "ABT", "DHR", "BMY", "CVS",
-                   "MDT", "AMGN", "GILD"],
-    "Energy": ["XOM", "CVX", "COP", "SLB", "EOG", "PSX", "MPC", "VLO", "OXY", "HES"],
-    "Consumer": ["WMT", "HD", "LOW", "TGT", "COST", "MCD", "SBUX", "NKE", "TJX", "DG"],
-}
-
-
-def default_sector_rules(spark) -> DataFrame:
-    """The built-in classification as a (symbol, sector) table."""
-    rows = [(symbol, sector) for sector, symbols in DEFAULT_SECTOR_RULES.items() for symbol in symbols]
-    return spark.createDataFrame(rows, "symbol STRING, sector STRING")
-
 
 def classify_sector(tickers: DataFrame, rules: DataFrame, key: str = "ticker") -> DataFrame:
     """Each ticker with the rule sector of the exactly equal symbol, else 'Other'."""

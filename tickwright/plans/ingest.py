@@ -6,7 +6,7 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright import schemas as S
@@ -14,7 +14,7 @@ from tickwright.operators import extract
 from tickwright.sources import html, lake, landing
 from tickwright.sources.raw_store import PendingLoad, RawStore
 from tickwright.plans.warehouse import Warehouse
-from tickwright.workspace import PartitionedStore, VersionedTable, new_dir, shared_root
+from tickwright.workspace import PartitionedStore, VersionedTable, new_dir, replace_files, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -108,11 +108,11 @@ def extract_run(spark: SparkSession, root: str, as_of=DEFAULT_EXTRACT_AS_OF,
                 years_back: int = DEFAULT_YEARS_BACK, landing_root: str | None = None) -> ExtractRun:
     """Nightly extraction: symbols from the newest listing pages, their
     staged bars over the lookback window, stamped with ``as_of`` and stored
-    as the run partition ``run_date=<as_of date>``.
+    as the run partition ``run_date=<as_of date>`` of ``landing_root``, a folder
+    that any Parquet reader can read.
 
-    A rerun for the same day commits a new version of that partition only;
-    readers of the landing area see the newest version of each run date.
-    Fails when no requested symbol returned data.
+    A rerun for the same day replaces that partition only.  Fails, leaving the
+    partition as it was, when no requested symbol returned data.
     """
     as_of = _as_of(as_of)
     wh = Warehouse(spark, root)
@@ -121,22 +121,22 @@ def extract_run(spark: SparkSession, root: str, as_of=DEFAULT_EXTRACT_AS_OF,
     rows = extract.land_rows(extract.price_history(wh.staging, symbols, start, end), as_of)
     run_date = as_of.date().isoformat()
     landing_root = landing_root or new_dir(spark, "landing")
-    part = VersionedTable(spark, f"{landing_root}/run_date={run_date}")
-    part.commit(rows, meta={"as_of": as_of.isoformat(sep=" ")}, sort_by=["ticker", "date"])
-    landed = part.read()
-    stats = landed.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_distinct("ticker").alias("tickers")).first()
-    if not stats["rows"]:
+    path = f"{landing_root}/run_date={run_date}"
+    schema = rows.schema
+    count = replace_files(rows.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date"), path)
+    if not count:
         raise RuntimeError("extraction returned no rows for any requested symbol")
+    landed = spark.read.schema(schema).parquet(path)
     missing = extract.missing_symbols(symbols, landed)
-    log.info("extract run %s: %d rows, %d tickers", run_date, stats["rows"], stats["tickers"])
-    return ExtractRun(landed, missing, run_date, part.latest()["data_path"])
+    log.info("extract run %s: %d rows", run_date, count)
+    return ExtractRun(landed, missing, run_date, path)
 
 
 def extract_price_run(spark: SparkSession, root: str, as_of=DEFAULT_EXTRACT_AS_OF,
-                      years_back: int = DEFAULT_YEARS_BACK) -> DataFrame:
-    """Rows of one nightly extraction run, as landed."""
-    run = extract_run(spark, root, as_of, years_back)
+                      years_back: int = DEFAULT_YEARS_BACK, landing_root: str | None = None) -> DataFrame:
+    """Rows of one nightly extraction run, as landed under ``landing_root`` (a
+    fresh folder when not given)."""
+    run = extract_run(spark, root, as_of, years_back, landing_root)
     missing = run.missing.count()
     if missing:
         log.info("extract run %s: %d requested symbols returned no data", run.run_date, missing)
@@ -150,8 +150,7 @@ def missing_tickers(spark: SparkSession, root: str, as_of=DEFAULT_EXTRACT_AS_OF,
     wh = Warehouse(spark, root)
     symbols = requested_symbols(wh.table("constituent_pages"), as_of)
     start, end = extract.extraction_window(as_of, years_back)
-    rows = extract.land_rows(extract.price_history(wh.staging, symbols, start, end), as_of)
-    return extract.missing_symbols(symbols, rows)
+    return extract.missing_symbols(symbols, extract.price_history(wh.staged_days, symbols, start, end))
 
 
 def listed_without_bars(spark: SparkSession, root: str, days: int = 10) -> DataFrame:
@@ -162,8 +161,8 @@ def listed_without_bars(spark: SparkSession, root: str, days: int = 10) -> DataF
     wh = Warehouse(spark, root)
     listed = (html.table_symbols(html.latest_listing_pages(wh.table("constituent_pages")))
               .where(F.col("symbol").isNotNull()).select("symbol").distinct())
-    last = wh.staging.groupBy("ticker").agg(F.max("price_date").alias("last_bar_date"))
-    newest = wh.staging.agg(F.max("price_date")).first()[0]
+    last = wh.staged_days.groupBy("ticker").agg(F.max("price_date").alias("last_bar_date"))
+    newest = wh.staged_days.agg(F.max("price_date")).first()[0]
     joined = listed.join(last, F.col("symbol") == F.col("ticker"), "left")
     horizon = F.lit(newest).cast("date") if newest is not None else F.lit(None).cast("date")
     stale = F.col("last_bar_date").isNull() | (F.datediff(horizon, F.col("last_bar_date")) > days)
@@ -267,29 +266,19 @@ def staging_merge_upsert(spark: SparkSession, root: str, load_day: str = DEFAULT
     if pending.files:
         incoming = staged_rows(raw.rows_of(pending))
         months = store.values_of(incoming)
-        stored = store.read("staging", S.struct(S.STAGING_DDL)).where(trading_month().isin(months))
+        stored = store.read("staging", S.struct(S.STAGING_DDL), months)
         merged, _ = merge_staging(stored, incoming)
         store.commit({"staging": (merged, months)}, meta={"load": pending.load_id})
     return store.read("staging", S.struct(S.STAGING_DDL))
 
 
-def _ranges(values: list, max_steps: int | None) -> list[list]:
-    if not max_steps or max_steps >= len(values):
-        return [[v] for v in values]
-    size = -(-len(values) // max_steps)
-    return [values[i:i + size] for i in range(0, len(values), size)]
-
-
-def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | None = 8,
-                             store_path: str | None = None, as_of: str | None = None,
+def incremental_fact_refresh(spark: SparkSession, root: str, store_path: str | None = None, as_of: str | None = None,
                              through: str | None = None) -> DataFrame:
     """Rebuild staging and the fact load by load, in ascending load day.
 
-    The raw table is split into consecutive load-day ranges (at most
-    ``max_steps``; None gives one step per load day).  Each step merges its
-    rows into staging and recomputes the fact rows of the keys it changed.
-    Both tables are stored per trading month and a step rewrites only the
-    months it touches; staging and fact commit together, so a stopped
+    Each load day is a step that merges its rows into staging and recomputes
+    the fact rows of the keys it changed.  Both tables are stored per trading
+    month and a step reads and rewrites only the months it touches; staging and fact commit together, so a stopped
     refresh resumes after the last committed step.  The end state equals a
     full rebuild.  ``through`` stops after that load day (a partial
     backfill that a later call continues).  Only load days and touched
@@ -310,17 +299,16 @@ def incremental_fact_refresh(spark: SparkSession, root: str, max_steps: int | No
         days = [d for d in days if d <= _dt.date.fromisoformat(through)]
     done = store.meta().get("through")
     through = _dt.date.fromisoformat(done) if done else None
-    for chunk in _ranges(days, max_steps):
-        if through is not None and chunk[-1] <= through:
+    for day in days:
+        if through is not None and day <= through:
             continue
-        rows = staged_rows(wh.raw.where(F.col("load_date").between(chunk[0], chunk[-1])))
+        rows = staged_rows(wh.raw.where(F.col("load_date") == F.lit(day)))
         months = store.values_of(rows)
-        in_months = trading_month().isin(months)
-        stored = store.read("staging", S.struct(S.STAGING_DDL)).where(in_months)
-        stored_fact = store.read("fact", S.struct(S.FACT_DDL)).where(in_months)
+        stored = store.read("staging", S.struct(S.STAGING_DDL), months)
+        stored_fact = store.read("fact", S.struct(S.FACT_DDL), months)
         merged, changed = merge_staging(stored, rows)
         store.commit({"staging": (merged, months), "fact": (upsert_fact(stored_fact, changed, dim), months)},
-                     sort_by={"fact": ["price_date", "ticker"]}, meta={"through": chunk[-1].isoformat()})
+                     sort_by={"fact": ["price_date", "ticker"]}, meta={"through": day.isoformat()})
     return store.read("fact", S.struct(S.FACT_DDL))
 
 
@@ -332,20 +320,23 @@ def nightly_ingest(spark: SparkSession, root: str, lake_root: str, as_of=DEFAULT
     """Extract a price run, publish the newest run partition to the lake as
     ``raw/date=<run>/part-NNN/prices.parquet`` objects, then load the new
     files of that partition into the raw table.  Returns one summary row."""
-    run = extract_run(spark, root, as_of, years_back, landing_root=f"{lake_root}/landing")
-    files = lake.list_objects(spark, run.path).where(F.col("object_key").endswith(".parquet"))
-    numbered = files.select(
-        F.concat(F.lit(run.path.rstrip("/") + "/"), F.col("object_key")).alias("src_path"),
-        F.format_string(f"{lake.RUN_PREFIX}{run.run_date}/part-%03d/prices.parquet",
-                        F.row_number().over(Window.orderBy("object_key")) - 1).alias("object_key"))
-    published = lake.copy_objects(spark, numbered, lake_root).count()
-    objects = lake.list_objects(spark, lake_root, f"{lake.RUN_PREFIX}{run.run_date}")
-    rows = landing.scan_landing_files(spark, f"{lake_root}/{lake.RUN_PREFIX}{run.run_date}")
-    rows = rows.withColumn("file_key", F.concat(F.lit(f"{lake.RUN_PREFIX}{run.run_date}/"), "file_key"))
+    landing_root = f"{lake_root}/landing"
+    extract_run(spark, root, as_of, years_back, landing_root)
+    landed = lake.list_objects(spark, landing_root).where(F.col("object_key").rlike(r"^run_date=[^/]+/part-[^/]+$"))
+    run_date = landed.agg(F.max(F.regexp_extract("object_key", "^run_date=([^/]+)", 1))).first()[0]
+    # A file keeps the number of the task that wrote it.
+    numbered = landed.where(F.col("object_key").startswith(f"run_date={run_date}/")).select(
+        F.concat(F.lit(f"{landing_root}/"), F.col("object_key")).alias("src_path"),
+        F.format_string(f"{lake.RUN_PREFIX}{run_date}/part-%03d/prices.parquet",
+                        F.regexp_extract("object_key", r"/part-(\d+)", 1).cast("int")).alias("object_key"))
+    published = lake.copy_objects(spark, numbered, lake_root).agg(F.count(F.lit(1))).first()[0]
+    objects = lake.list_objects(spark, lake_root, f"{lake.RUN_PREFIX}{run_date}")
+    rows = landing.scan_landing_files(spark, f"{lake_root}/{lake.RUN_PREFIX}{run_date}")
+    rows = rows.withColumn("file_key", F.concat(F.lit(f"{lake.RUN_PREFIX}{run_date}/"), "file_key"))
     store = raw_store(spark, root, store_path)
     pending = store.load(rows, objects, load_day)
     return spark.createDataFrame(
-        [(run.run_date, published, pending.files, pending.rows)],
+        [(run_date, published, pending.files, pending.rows)],
         "run_date STRING, objects_published BIGINT, files_loaded BIGINT, rows_loaded BIGINT")
 
 

@@ -75,7 +75,7 @@ def company_history_replay(spark: SparkSession, root: str,
         if done is not None and run_at <= done:
             continue
         history = store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
-        current = snapshots.where(F.col("snapshot_at") == F.lit(run_at)).select("ticker", "sector")
+        current = snapshots.where(F.col("snapshot_at") == scd2.wall_clock(run_at)).select("ticker", "sector")
         # Runs are applied in ascending order after the last committed one,
         # so the as-of bound holds by construction.
         store.commit(scd2.apply_snapshot(history, current, run_at, check_as_of=False),

@@ -41,14 +41,18 @@ def check_non_empty_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, gate: bool = False) -> DataFrame:
     """The sixteen checks over the raw table and freshly built marts.  The
     marts are materialised first, so each check scans stored tables instead
-    of recomputing the fact."""
+    of recomputing the fact.  With ``gate`` the run fails when a check does,
+    warnings aside."""
     wh = Warehouse(spark, root, as_of)
     built = materialize_marts(spark, root, as_of, target, with_history=False)
-    return quality.quality_report(wh.raw, built["dim_company"], built["dim_date"],
-                                  built["fct_daily_prices"])
+    report = quality.quality_report(wh.raw, built["dim_company"], built["dim_date"],
+                                    built["fct_daily_prices"])
+    if gate:
+        quality.require_passed(report)
+    return report
 
 
 _W = f"WITH {WAREHOUSE_CTES}"

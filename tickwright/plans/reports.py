@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import profiles, returns
 from tickwright.operators.pit import pit_join
 from tickwright.plans.warehouse import WAREHOUSE_CTES, Warehouse
+from tickwright.workspace import new_dir
 
 DEFAULT_BENCHMARK = "QXINDX"
 
@@ -121,7 +122,8 @@ def approx_distinct_tickers_daily(spark: SparkSession, root: str, lg_nom_entries
     of about 1/sqrt(2^lg_nom_entries) (0.8%) above that, so small days never
     suffer the register collisions of HyperLogLog."""
     rows = Warehouse(spark, root).staged_rows
-    sketch = F.theta_sketch_agg("ticker", lg_nom_entries)
+    # Sketches skip empty strings, which staging keeps as a ticker.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "ticker"), lg_nom_entries)
     return rows.groupBy("price_date").agg(
         F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias("est_tickers"))
 
@@ -280,7 +282,9 @@ def bar_anomaly_scores(spark: SparkSession, root: str, lookback: int = 60) -> Da
 def return_regime_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """One return-regime label per ticker from k-means over return profiles."""
     from tickwright.operators.regimes import cluster_regimes, return_profiles
-    labelled, _ = cluster_regimes(return_profiles(Warehouse(spark, root).priced), k)
+    path = new_dir(spark, "return_profiles")
+    return_profiles(Warehouse(spark, root).priced).write.parquet(path)
+    labelled, _ = cluster_regimes(spark.read.parquet(path), k)
     return labelled
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import marts, scd2, staging
-from tickwright.operators.sectors import classify_sector, default_sector_rules
+from tickwright.operators.sectors import classify_sector
 from tickwright.sources.tables import read_table
 
 # Build instant of the dimensions and the default snapshot run time.
@@ -57,6 +56,11 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return staging.dedup_latest(self.staged_rows)
 
+    @cached_property
+    def staged_days(self) -> DataFrame:
+        """The (ticker, price_date) keys of staging, without its prices."""
+        return self.staged_rows.select("ticker", "price_date").distinct()
+
     @cached_property
     def history(self) -> DataFrame:
         from tickwright.schemas import HISTORY_DDL
@@ -89,11 +93,7 @@ class Warehouse:
 
     @cached_property
     def sector_rules(self) -> DataFrame:
-        """The warehouse's sector list, or the built-in one when it has none."""
-        try:
-            return self.table("sector_rules")
-        except AnalysisException:
-            return default_sector_rules(self.spark)
+        return self.table("sector_rules")
 
     @cached_property
     def classified_tickers(self) -> DataFrame:

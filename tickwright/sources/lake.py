@@ -8,12 +8,11 @@ partition name is a string so that ``test_...`` runs fit beside dates.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions import size_mb
+from tickwright.workspace import new_dir
 
 RUN_PREFIX = "raw/date="
 # Object keys of price files: the whole key matches, '.' being any character.
@@ -54,60 +53,65 @@ def price_objects(objects: DataFrame, pattern: str = PRICE_FILE_PATTERN) -> Data
     return objects.where(F.col("object_key").rlike(f"^(?:{pattern})$"))
 
 
-def _path_part(c):
-    """A path or URI without scheme and authority (file:/a/b -> /a/b)."""
-    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-
-
-def _key_of(path_col, root: str):
-    base = urlparse(root).path.rstrip("/") + "/"
-    return F.substring_index(path_col, base, -1)
+def _listing(recursive: bool):
+    """mapInPandas function listing what lies under each path."""
+    def run(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+        for pdf in batches:
+            for path in pdf["path"]:
+                fs, base = pafs.FileSystem.from_uri(path)
+                found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=recursive))
+                if not found:
+                    continue
+                yield pd.DataFrame({
+                    "path": [path.rstrip("/") + f.path[len(base.rstrip("/")):] for f in found],
+                    "folder": [f.type == pafs.FileType.Directory for f in found],
+                    "size_bytes": [f.size or 0 for f in found],
+                    "modified_at": pd.to_datetime([f.mtime_ns for f in found], utc=True).floor("ms")})
+    return run
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Listing of the files under ``root/prefix`` with keys relative to
-    ``root``, read by Spark's binary-file source without loading contents.
-    (Like every Spark file source it skips names starting with '_' or '.'.)"""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{root.rstrip('/')}/{prefix}".rstrip("/")).select("path", "length", "modificationTime"))
-    return files.select(
-        _key_of(F.col("path"), root).alias("object_key"),
-        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-
-
-def _copy_partition(dst_root: str):
-    """mapInPandas function writing each (object_key, content) under dst_root."""
+    """Every file under ``root/prefix``, markers and side files included, with
+    keys relative to ``root``.  Tasks list the folders; contents are not read."""
+    ddl = "path STRING, folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
+    top = spark.createDataFrame([(f"{root.rstrip('/')}/{prefix}".rstrip("/"),)], "path STRING")
+    first = top.mapInPandas(_listing(False), ddl)
+    below = first.where("folder").select("path").repartition("path").mapInPandas(_listing(True), ddl)
+    return first.unionByName(below).where("not folder").select(
+        F.substring("path", F.lit(len(root.rstrip("/")) + 2), F.length("path")).alias("object_key"), "size_bytes", "modified_at")
+
+
+def _copy_files(dst_root: str):
+    """mapInPandas function copying each src_path to its key under dst_root."""
     def copy(batches):
         import os
+        import shutil
 
         import pandas as pd
         import pyarrow.fs as pafs
         fs, base = pafs.FileSystem.from_uri(dst_root)
         for pdf in batches:
-            written = []
-            for key, content in zip(pdf["object_key"], pdf["content"]):
+            sizes = []
+            for path, key in zip(pdf["src_path"], pdf["object_key"]):
+                source, name = pafs.FileSystem.from_uri(path)
                 target = f"{base.rstrip('/')}/{key}"
                 fs.create_dir(os.path.dirname(target), recursive=True)
-                with fs.open_output_stream(target) as out:
-                    out.write(content)
-                written.append(len(content))
-            yield pd.DataFrame({"object_key": pdf["object_key"], "bytes": written})
+                with source.open_input_stream(name) as src, fs.open_output_stream(target) as out:
+                    shutil.copyfileobj(src, out, 8 << 20)
+                    sizes.append(out.tell())
+            yield pd.DataFrame({"object_key": pdf["object_key"], "bytes": sizes})
     return copy
 
 
 def copy_objects(spark: SparkSession, sources: DataFrame, dst_root: str) -> DataFrame:
-    """Distributed byte copy of files ``(src_path, object_key)`` to
+    """Distributed copy of files ``(src_path, object_key)`` to
     ``dst_root/object_key`` on any file system pyarrow reaches (local, S3,
-    HDFS, GCS).  Contents are read by Spark's binary-file source; each task
-    writes its own files.  Returns (object_key, bytes) per copied file."""
-    paths = [r[0] for r in sources.select("src_path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "object_key STRING, bytes BIGINT")
-    contents = spark.read.format("binaryFile").load(paths).select(
-        _path_part(F.col("path")).alias("__p"), "content")
-    keyed = contents.join(sources.select(_path_part(F.col("src_path")).alias("__p"), "object_key"), "__p")
-    return keyed.select("object_key", "content").mapInPandas(
-        _copy_partition(dst_root), "object_key STRING, bytes BIGINT")
+    HDFS, GCS), a few megabytes at a time.  Returns (object_key, bytes) per
+    copied file; evaluating it copies."""
+    return sources.select("src_path", "object_key").repartition("object_key").mapInPandas(
+        _copy_files(dst_root), "object_key STRING, bytes BIGINT")
 
 
 def publish_partition(spark: SparkSession, store_root: str, destination: str | None,
@@ -124,11 +128,12 @@ def publish_partition(spark: SparkSession, store_root: str, destination: str | N
     part = objects.where(F.col("object_key").startswith(prefix))
     base = store_root.rstrip("/")
     sources = part.select(F.concat(F.lit(base + "/"), F.col("object_key")).alias("src_path"), "object_key")
-    copied = copy_objects(spark, sources, destination).collect()
+    record = new_dir(spark, "published")
+    copy_objects(spark, sources, destination).write.parquet(record)
+    copied = spark.read.schema("object_key STRING, bytes BIGINT").parquet(record)
     verified = list_objects(spark, destination, prefix)
-    expected = spark.createDataFrame(copied, "object_key STRING, bytes BIGINT")
-    missing = expected.join(verified, (expected.object_key == verified.object_key)
-                            & (expected.bytes == verified.size_bytes), "left_anti").count()
+    missing = copied.join(verified, (copied.object_key == verified.object_key)
+                          & (copied.bytes == verified.size_bytes), "left_anti").count()
     if missing:
         raise RuntimeError(f"{missing} copied objects could not be confirmed under {destination}")
     return (verified.where(F.col("object_key").endswith("prices.parquet"))

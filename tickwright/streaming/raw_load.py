@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.sources.raw_store import RawStore
-from tickwright.streaming.landing_stream import read_landing_stream, run_to_completion
+from tickwright.streaming.landing_stream import evaluated_once, read_landing_stream, run_to_completion
 
 
 def load_batch(store: RawStore, batch: DataFrame, batch_id: int, load_day: str) -> None:
@@ -21,18 +21,19 @@ def load_batch(store: RawStore, batch: DataFrame, batch_id: int, load_day: str)
         return
     seen = store.ledger().where(F.col("status") == "LOADED").select("file_key").distinct()
     fresh = batch.join(seen, "file_key", "left_anti")
-    keys = fresh.select("file_key").distinct().select(
-        "file_key", F.lit(None).cast("bigint").alias("file_size"),
-        F.lit(None).cast("timestamp").alias("file_modified_at"))
-    pending = store.stage(fresh, None, load_day, new_files=keys, batch_id=batch_id)
-    if pending.files:
-        store.commit(pending)
+    with evaluated_once(fresh):
+        # A batch load compares these with the listing, and skips what was streamed.
+        keys = fresh.groupBy("file_key").agg(F.max("file_size").alias("file_size"),
+                                             F.max("file_modified_at").alias("file_modified_at"))
+        pending = store.stage(fresh.drop("file_size", "file_modified_at"), None, load_day, new_files=keys, batch_id=batch_id)
+        if pending.files:
+            store.commit(pending)
 
 
 def stream_raw_load(spark: SparkSession, source_dir: str, store: RawStore, load_day: str,
                     checkpoint: str, max_files_per_trigger: int = 1000):
     """Run the stream over every file available now."""
-    stream = read_landing_stream(spark, source_dir, max_files_per_trigger)
+    stream = read_landing_stream(spark, source_dir, max_files_per_trigger, file_info=True)
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: load_batch(store, batch, batch_id, load_day))
     return run_to_completion(writer, checkpoint)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright import schemas as S
 from tickwright.operators.staging import STAGING_KEYS, dedup_latest, staged_rows
 from tickwright.sources.landing import typed_landing
-from tickwright.streaming.landing_stream import read_landing_stream, run_to_completion
+from tickwright.streaming.landing_stream import evaluated_once, read_landing_stream, run_to_completion
 from tickwright.workspace import PartitionedStore, VersionedTable
 
 
@@ -37,12 +37,13 @@ def upsert_partitions(store: PartitionedStore, updates: DataFrame, batch_id: int
     """Keyed upsert that rewrites only the partitions holding updated keys."""
     if store.meta().get("batch_id", -1) >= batch_id:
         return
-    months = store.values_of(updates)
-    if not months:
-        return
-    current = store.read(table, schema).where(store.part_expr.isin(months))
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.commit({table: (merged, months)}, meta={"batch_id": batch_id})
+    with evaluated_once(updates):
+        months = store.values_of(updates)
+        if not months:
+            return
+        current = store.read(table, schema, months)
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        store.commit({table: (merged, months)}, meta={"batch_id": batch_id})
 
 
 def stream_staging(spark: SparkSession, source_dir: str, store: PartitionedStore, load_day: str,

@@ -65,6 +65,29 @@ def append_record(spark: SparkSession, log_dir: str, record: dict, schema: T.Str
      .coalesce(1).write.mode("append").json(log_dir))
 
 
+def replace_files(df: DataFrame, folder: str) -> int:
+    """Makes the Parquet files of ``folder`` those of ``df``; returns the rows.
+
+    The rows are first written to a hidden folder beside the files.  Without
+    rows nothing changes.  Files that are replaced move to a hidden folder, so
+    a plain read of ``folder`` finds each current row once.
+    """
+    import pyarrow.fs as pafs
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{folder}/_written-{run}")
+    rows = spark.read.schema(df.schema).parquet(f"{folder}/_written-{run}").count()
+    if rows:
+        fs, base = pafs.FileSystem.from_uri(folder)
+        files = lambda path: [f for f in fs.get_file_info(pafs.FileSelector(path)) if f.base_name.startswith("part-")]
+        old = files(base)
+        fs.create_dir(f"{base}/_replaced-{run}")
+        for file in old:
+            fs.move(file.path, f"{base}/_replaced-{run}/{file.base_name}")
+        for file in files(f"{base}/_written-{run}"):
+            fs.move(file.path, f"{base}/{file.base_name}")
+    return rows
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("data_path", T.StringType()),
@@ -176,8 +199,10 @@ class PartitionedStore:
     def parts(self, table: str) -> dict[str, str]:
         return dict(self.meta().get("tables", {}).get(table, {}))
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        paths = sorted(self.parts(table).values())
+    def read(self, table: str, schema: T.StructType, values: list[str] | None = None) -> DataFrame:
+        """The table, or only the folders of the given partition values."""
+        parts = self.parts(table)
+        paths = sorted(parts[v] for v in (parts if values is None else parts.keys() & set(values)))
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
