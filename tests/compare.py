@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["price_bars", "landing_bars", "load_ledger", "lake_objects", "company_snapshots",
-          "constituent_pages", "sector_rules"]
+          "constituent_pages", "sector_rules", "symbol_assignments"]
 
 
 def duck_rows(sql: str, root: str) -> list[tuple]:

@@ -31,6 +31,7 @@ SNAPSHOTS_DDL = ("snapshot_id BIGINT, snapshot_at TIMESTAMP_NTZ, ticker STRING,
                  "company_name STRING")
 PAGES_DDL = "page_id BIGINT, fetched_at TIMESTAMP, url STRING, html STRING"
 SECTOR_RULES_DDL = "symbol STRING, sector STRING"
+ASSIGNMENTS_DDL = "assignment_id BIGINT, security_id BIGINT, symbol STRING, assigned_on DATE"
 
 # Column length limits of the raw table.
 TICKER_MAX_LEN = 10

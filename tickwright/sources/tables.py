@@ -20,6 +20,7 @@ TABLE_DDL = {
     "company_snapshots": S.SNAPSHOTS_DDL,
     "constituent_pages": S.PAGES_DDL,
     "sector_rules": S.SECTOR_RULES_DDL,
+    "symbol_assignments": S.ASSIGNMENTS_DDL,
 }
 
 
