@@ -19,11 +19,12 @@ def extraction_window(as_of: _dt.datetime, years_back: int) -> tuple[str, str]:
     return start.isoformat(), end.isoformat()
 
 
-def price_history(store: DataFrame, symbols: DataFrame, start: str, end: str) -> DataFrame:
-    """Bars of the requested symbols with start <= date < end from a store
-    keyed (ticker, price_date); the semi join keeps the store's partitioning."""
-    rows = store.where((F.col("price_date") >= F.lit(start).cast("date"))
-                       & (F.col("price_date") < F.lit(end).cast("date")))
+def price_history(store: DataFrame, symbols: DataFrame, start: str | None, end: str) -> DataFrame:
+    """Bars of the requested symbols with start <= date < end (null start: however
+    old) from a store keyed (ticker, price_date); the semi join keeps the store's partitioning."""
+    rows = store.where(F.col("price_date") < F.lit(end).cast("date"))
+    if start is not None:
+        rows = rows.where(F.col("price_date") >= F.lit(start).cast("date"))
     return rows.join(symbols.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
 
 
