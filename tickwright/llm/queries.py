@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import (fingerprints, mixing, near_duplicates, packing, page_templates, quality_classifier, quality_rules,
-                            sharding, token_files, warc, web_archives)
+from tickwright.llm import (centroids, fingerprints, manifests, mixing, near_duplicates, neighbours, packing, page_templates,
+                            quality_classifier, quality_rules, sharding, token_files, warc, web_archives)
 from tickwright.llm.storage import stored
 from tickwright.llm.text_statistics import COUNTS, counts_of
 from tickwright.workspace import new_dir
@@ -97,3 +98,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy."""
     return fingerprints.fingerprint_documents(table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty vectors nearest to every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, dims=64)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of the documents, checked against a copy in which every
+    third text, by its key's checksum, has lost its capital letters."""
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifests.dataset_manifest(table(spark, root, "documents"), F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 3 == 0, small).otherwise(F.col("text")))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the vectors after five rounds."""
+    return centroids.cluster_vectors(table(spark, root, "embeddings"), dims=64, clusters=40, rounds=5,
+                                     key=F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256))
