@@ -1,9 +1,11 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickwright.workspace import PartitionedStore
+from tickwright import workspace
+from tickwright.workspace import PartitionedStore, finish_swaps, replace_files
 
 
 def test_partitioned_commit_rewrites_only_touched_partitions(spark):
@@ -24,3 +26,40 @@ def test_partitioned_commit_rewrites_only_touched_partitions(spark):
     store.commit({"t": (feb.limit(0), ["2024-03"])})
     assert sorted(store.parts("t")) == ["2024-01", "2024-02"]
     assert PartitionedStore(spark, store.log.path, F.lit(""), "month").meta().get("step") is None
+
+
+@pytest.mark.parametrize("whole_folders", [True, False], ids=["folders", "files"])
+def test_interrupted_replacement_ends_with_all_new_rows(spark, tmp_path, monkeypatch, whole_folders):
+    monkeypatch.setattr(workspace, "_moves_folders", lambda fs: whole_folders)
+    make = workspace._move
+    made = []
+
+    def stopping_after(n):
+        def move(fs, source, target):
+            if len(made) == n:
+                raise OSError("stopped by the test")
+            make(fs, source, target)
+            made.append(target)
+        return move
+
+    read = lambda: sorted(r.id for r in spark.read.parquet(folder).collect())
+    for n in range(20):
+        folder = str(tmp_path / f"stop-{n}" / "run_date=2026-01-02")
+        replace_files(spark.range(5).repartition(2), folder)
+        made.clear()
+        monkeypatch.setattr(workspace, "_move", stopping_after(n))
+        try:
+            replace_files(spark.range(100, 107).repartition(2), folder)
+            finished = True
+        except OSError:
+            finished = False
+        monkeypatch.setattr(workspace, "_move", make)
+        assert finish_swaps(folder) == (0 if finished else 1)
+        assert read() == list(range(100, 107))
+        if finished:
+            break
+    assert finished and n >= (2 if whole_folders else 4)
+    # A run that fails before its rows are written leaves the rows as they are.
+    with pytest.raises(Exception):
+        replace_files(spark.range(3).select(F.raise_error(F.lit("no rows")).alias("id")), folder)
+    assert replace_files(spark.range(0), folder) == 0 and read() == list(range(100, 107))

@@ -65,26 +65,81 @@ def append_record(spark: SparkSession, log_dir: str, record: dict, schema: T.Str
      .coalesce(1).write.mode("append").json(log_dir))
 
 
+def _move(fs, source: str, target: str) -> None:
+    fs.move(source, target)
+
+
+def _moves_folders(fs) -> bool:
+    """Whether a folder moves at once; object stores copy every file of it."""
+    return fs.type_name in ("local", "hdfs")
+
+
+def _swap_moves(fs, folder: str, written: str, replaced: str) -> list[tuple[str, str]]:
+    """Moves that put ``written`` in the place of ``folder``: two folders where
+    the file system can move one at once, else every file."""
+    import pyarrow.fs as pafs
+    if _moves_folders(fs):
+        old = [(folder, replaced)] if fs.get_file_info(folder).type == pafs.FileType.Directory else []
+        return [*old, (written, folder)]
+    files = lambda path: [f.base_name for f in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)) if f.is_file]
+    return [(f"{a}/{name}", f"{b}/{name}") for a, b in ((folder, replaced), (written, folder)) for name in files(a)]
+
+
+def finish_swaps(folder: str) -> int:
+    """Completes the replacements of ``folder`` that were cut short; returns
+    how many.
+
+    A replacement is recorded, with every move it takes, once its new rows are
+    all written.  From then on it can be completed from any point: a move whose
+    source is still there is made again.
+    """
+    import pyarrow.fs as pafs
+    fs, base = pafs.FileSystem.from_uri(folder)
+    parent, name = base.rstrip("/").rsplit("/", 1)
+    records = {f.base_name: f.path for f in fs.get_file_info(pafs.FileSelector(f"{parent}/_swaps/{name}", allow_not_found=True))}
+    open_swaps = sorted(x for x in records if x.endswith(".json") and x.replace(".json", ".done") not in records)
+    for record in open_swaps:
+        with fs.open_input_stream(records[record]) as source:
+            moves = json.loads(source.read())
+        for source, target in moves:
+            if fs.get_file_info(source).type != pafs.FileType.NotFound:
+                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                _move(fs, source, target)
+        _put(fs, records[record].replace(".json", ".done"), b"")
+    return len(open_swaps)
+
+
+def _put(fs, path: str, content: bytes) -> None:
+    """Writes a small file that appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    fs.create_dir(folder, recursive=True)
+    with fs.open_output_stream(f"{folder}/.{name}.tmp") as out:
+        out.write(content)
+    fs.move(f"{folder}/.{name}.tmp", path)
+
+
 def replace_files(df: DataFrame, folder: str) -> int:
     """Makes the Parquet files of ``folder`` those of ``df``; returns the rows.
 
-    The rows are first written to a hidden folder beside the files.  Without
-    rows nothing changes.  Files that are replaced move to a hidden folder, so
-    a plain read of ``folder`` finds each current row once.
+    A plain read of ``folder`` finds each current row once.  New rows are
+    written beside it and then take its place; what was there stays in a hidden
+    folder.  Without rows nothing changes.  A run that dies before the new rows
+    are complete leaves the old ones; one that dies later is completed by the
+    next call or by ``finish_swaps``.
     """
     import pyarrow.fs as pafs
-    spark, run = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{folder}/_written-{run}")
-    rows = spark.read.schema(df.schema).parquet(f"{folder}/_written-{run}").count()
+    finish_swaps(folder)
+    spark = df.sparkSession
+    run = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    df.write.parquet(f"{parent}/_swaps/{name}/{run}/written")
+    rows = spark.read.schema(df.schema).parquet(f"{parent}/_swaps/{name}/{run}/written").count()
     if rows:
         fs, base = pafs.FileSystem.from_uri(folder)
-        files = lambda path: [f for f in fs.get_file_info(pafs.FileSelector(path)) if f.base_name.startswith("part-")]
-        old = files(base)
-        fs.create_dir(f"{base}/_replaced-{run}")
-        for file in old:
-            fs.move(file.path, f"{base}/_replaced-{run}/{file.base_name}")
-        for file in files(f"{base}/_written-{run}"):
-            fs.move(file.path, f"{base}/{file.base_name}")
+        log = f"{base.rstrip('/').rsplit('/', 1)[0]}/_swaps/{name}"
+        moves = _swap_moves(fs, base.rstrip("/"), f"{log}/{run}/written", f"{log}/{run}/replaced")
+        _put(fs, f"{log}/{run}.json", json.dumps(moves).encode())
+        finish_swaps(folder)
     return rows
 
 
