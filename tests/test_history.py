@@ -5,6 +5,7 @@ import pytest
 from tests.rows import d
 from tickwright.operators import marts, scd2
 from tickwright.operators.pit import pit_join
+from tickwright.sources.history_store import HistoryStore
 
 T1, T2, T3 = dt.datetime(2024, 1, 3, 22), dt.datetime(2024, 2, 1, 22), dt.datetime(2024, 3, 1, 22)
 RUNS = [
@@ -122,3 +123,27 @@ def test_sectors_follow_the_rules_and_need_their_table(spark, tmp_path):
     assert {r.ticker: r.sector for r in classify_sector(tickers, rules).collect()} == {"AAA": "Energy", "BRK-B": "Other"}
     with pytest.raises(AnalysisException):
         Warehouse(spark, str(tmp_path)).sector_rules.count()
+
+
+def test_store_writes_closed_versions_once(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    assert store.history().collect() == [] and store.last_run() is None
+    written = []
+    for at, rows in RUNS:
+        store.apply(_current(spark, rows), at)
+        run = store.log.latest()["meta"]["run"]
+        written.append(spark.read.parquet(f"{store.runs}/run={run}").count())
+    assert _versions(store.history()) == FINAL
+    # Three open versions; then two closed and three open ones; then only the four open ones.
+    assert written == [3, 5, 4]
+    assert _versions(store.open_versions()) == {v for v in FINAL if v[2] is None}
+    # A run that never commits is not read.
+    spark.createDataFrame([("ZZZ", "Other", T1, T2, "x", False)], "ticker STRING, sector STRING, valid_from TIMESTAMP_NTZ, "
+                          "valid_to TIMESTAMP_NTZ, scd_id STRING, open BOOLEAN").write.partitionBy("open").parquet(f"{store.runs}/run=lost")
+    again = HistoryStore(spark, str(tmp_path))
+    assert _versions(again.history()) == FINAL and again.last_run() == T3
+    with pytest.raises(ValueError):
+        again.apply(_current(spark, RUNS[0][1]), T2)
+    again.seed(again.history())
+    again.apply(_current(spark, RUNS[-1][1]), T3)
+    assert _versions(again.history()) == FINAL

@@ -83,15 +83,21 @@ def apply_snapshot(history: DataFrame, current: DataFrame, as_of,
         as_of_value = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
         if bound is not None and as_of_value < bound:
             raise ValueError(f"as_of {as_of_value} is earlier than the recorded bound {bound}")
+    closed = history.where(F.col("valid_to").isNotNull()).select(*S.HISTORY_COLUMNS)
+    return closed.unionByName(run_versions(history.where(F.col("valid_to").isNull()), current, as_of, key, tracked, invalidate_hard_deletes))
+
+
+def run_versions(open_versions: DataFrame, current: DataFrame, as_of, key: str = "ticker",
+                 tracked: list[str] | tuple[str, ...] = ("sector",), invalidate_hard_deletes: bool = True) -> DataFrame:
+    """What one run at ``as_of`` makes of the open versions: those it closes,
+    those it leaves open and those it starts."""
     at = wall_clock(as_of)
     cur = validated_current(current, key, tracked).select(
         key, *[F.col(c).alias(f"__c_{c}") for c in tracked], F.lit(True).alias("__in_cur"))
-    open_versions = history.where(F.col("valid_to").isNull()).select(
+    before = open_versions.select(
         key, *[F.col(c).alias(f"__h_{c}") for c in tracked],
         F.col("valid_from").alias("__h_from"), F.col("scd_id").alias("__h_id"))
-    closed = history.where(F.col("valid_to").isNotNull()).select(*S.HISTORY_COLUMNS)
-
-    j = open_versions.join(cur, key, "full_outer")
+    j = before.join(cur, key, "full_outer")
     has_open = F.col("__h_from").isNotNull()
     in_cur = F.col("__in_cur").isNotNull()
     same = F.lit(True)
@@ -108,7 +114,7 @@ def apply_snapshot(history: DataFrame, current: DataFrame, as_of,
         at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         version_id(F.col(key), at).alias("scd_id")))
     touched = j.select(F.inline(F.filter(F.array(old, new), lambda x: x.isNotNull())))
-    return closed.unionByName(touched.select(*S.HISTORY_COLUMNS))
+    return touched.select(*S.HISTORY_COLUMNS)
 
 
 def derive_history(snapshots: DataFrame, run_col: str = "snapshot_at", key: str = "ticker",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwright import schemas as S
 from tickwright.operators import marts, scd2
 from tickwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from tickwright.sources.history_store import HistoryStore
 from tickwright.workspace import VersionedTable, new_dir
 
 log = logging.getLogger(__name__)
@@ -41,20 +41,17 @@ def company_snapshot_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
                          prior_history: DataFrame | None = None,
                          store_path: str | None = None) -> DataFrame:
     """One type-2 snapshot run: staged tickers classified by the sector list,
-    applied to the prior history at ``as_of`` and stored as a new version.
+    applied to the prior history at ``as_of`` and stored; closed versions are
+    not written again.
 
-    With ``store_path`` the prior history is that store's latest committed
-    version (unless ``prior_history`` is given) and the previous version stays
-    readable until the new one commits.
+    With ``store_path`` the prior history is that of the store (unless
+    ``prior_history`` is given), and it stays readable until the run commits.
     """
-    wh = Warehouse(spark, root, as_of)
-    store = VersionedTable(spark, store_path or new_dir(spark, "company_history"))
-    history = prior_history
-    if history is None:
-        history = store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
-    updated = scd2.apply_snapshot(history, wh.classified_tickers, as_of)
-    store.commit(updated, meta={"as_of": str(as_of)})
-    return store.read(S.struct(S.HISTORY_DDL))
+    store = HistoryStore(spark, store_path or new_dir(spark, "company_history"))
+    if prior_history is not None:
+        store.seed(prior_history)
+    store.apply(Warehouse(spark, root, as_of).classified_tickers, as_of)
+    return store.history()
 
 
 def company_history_replay(spark: SparkSession, root: str,
@@ -67,20 +64,13 @@ def company_history_replay(spark: SparkSession, root: str,
     thing brought to the driver.
     """
     snapshots = Warehouse(spark, root).table("company_snapshots")
-    store = VersionedTable(spark, store_path or new_dir(spark, "company_history_replay"))
-    last = store.latest()
-    done = _dt.datetime.fromisoformat(last["meta"]["as_of"]) if last else None
+    store = HistoryStore(spark, store_path or new_dir(spark, "company_history_replay"))
     runs = [r[0] for r in snapshots.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
+    done = store.last_run()
     for run_at in runs:
-        if done is not None and run_at <= done:
-            continue
-        history = store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
-        current = snapshots.where(F.col("snapshot_at") == scd2.wall_clock(run_at)).select("ticker", "sector")
-        # Runs are applied in ascending order after the last committed one,
-        # so the as-of bound holds by construction.
-        store.commit(scd2.apply_snapshot(history, current, run_at, check_as_of=False),
-                     meta={"as_of": run_at.isoformat(sep=" ")})
-    return store.read(S.struct(S.HISTORY_DDL)) or scd2.empty_history(spark)
+        if done is None or run_at > done:
+            store.apply(snapshots.where(F.col("snapshot_at") == scd2.wall_clock(run_at)).select("ticker", "sector"), run_at)
+    return store.history()
 
 
 def company_history(spark: SparkSession, root: str) -> DataFrame:
