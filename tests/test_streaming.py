@@ -48,7 +48,8 @@ def test_stream_dedup_equals_batch_staging_and_restarts_cleanly(spark):
         part = [r for r in rows if r[-1] == key]
         spark.createDataFrame(part, S.struct(S.LANDING_DDL)).coalesce(1).write.mode("append").parquet(src)
     staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt, max_files_per_trigger=1)
-    staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
+    query = staging_dedup.stream_staging(spark, src, table, "2024-01-20", ckpt)
+    assert all(not progress.stateOperators for progress in query.recentProgress)
     got = sorted(map(tuple, table.read("staging", S.struct(S.STAGING_DDL)).collect()), key=str)
     batch = typed_landing(spark.createDataFrame(rows, S.struct(S.LANDING_DDL)), "2024-01-20")
     want = sorted(map(tuple, build_staging(batch).collect()), key=str)

@@ -1,10 +1,9 @@
 """Streaming deduplication of landing rows into a keyed staging table.
 
-The latest row per (ticker, trading day) is a streaming aggregation whose
-state holds every key (no watermark), so a late delivery is never dropped;
-update mode emits only keys whose best row changed, and each micro-batch
-replaces those keys in the stored table, rewriting only the trading months
-that hold them.
+The stored table is the only memory of past rows: the rows of each micro-batch
+compete with the stored row of their (ticker, trading day), so a late delivery
+is never dropped, no key is kept twice, and the stream itself has no state.  A
+batch reads and rewrites only the trading months it touches.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright import schemas as S
-from tickwright.operators.staging import STAGING_KEYS, dedup_latest, staged_rows
+from tickwright.operators.merge import merge_staging
+from tickwright.operators.staging import dedup_latest, staged_rows
 from tickwright.sources.landing import typed_landing
 from tickwright.streaming.landing_stream import evaluated_once, read_landing_stream, run_to_completion
 from tickwright.workspace import PartitionedStore, VersionedTable
@@ -32,26 +32,23 @@ def upsert_by_key(table: VersionedTable, updates: DataFrame, batch_id: int, keys
     table.commit(merged, meta={"batch_id": batch_id})
 
 
-def upsert_partitions(store: PartitionedStore, updates: DataFrame, batch_id: int,
-                      keys: list[str], schema, table: str = "staging") -> None:
-    """Keyed upsert that rewrites only the partitions holding updated keys."""
+def merge_batch(store: PartitionedStore, batch: DataFrame, batch_id: int, load_day: str) -> None:
+    """Merges the cleaned rows of a micro-batch into the stored table; a
+    replayed batch is skipped."""
     if store.meta().get("batch_id", -1) >= batch_id:
         return
-    with evaluated_once(updates):
-        months = store.values_of(updates)
-        if not months:
-            return
-        current = store.read(table, schema, months)
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        store.commit({table: (merged, months)}, meta={"batch_id": batch_id})
+    # One row for each key is kept while the batch is used.
+    rows = dedup_latest(staged_rows(typed_landing(batch, load_day)))
+    with evaluated_once(rows):
+        months = store.values_of(rows)
+        if months:
+            merged, _ = merge_staging(store.read("staging", S.struct(S.STAGING_DDL), months), rows)
+            store.commit({"staging": (merged, months)}, meta={"batch_id": batch_id})
 
 
 def stream_staging(spark: SparkSession, source_dir: str, store: PartitionedStore, load_day: str,
                    checkpoint: str, max_files_per_trigger: int = 1000):
     """Stream landing files into a staging table stored per trading month."""
     stream = read_landing_stream(spark, source_dir, max_files_per_trigger)
-    latest = dedup_latest(staged_rows(typed_landing(stream, load_day)))
-    writer = latest.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_partitions(store, batch, batch_id, STAGING_KEYS,
-                                                  S.struct(S.STAGING_DDL)))
-    return run_to_completion(writer, checkpoint)
+    return run_to_completion(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_batch(store, batch, batch_id, load_day)), checkpoint)
