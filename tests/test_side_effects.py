@@ -5,6 +5,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwright import schemas as S
@@ -17,17 +18,25 @@ from tickwright.workspace import VersionedTable
 def test_create_raw_layers_is_idempotent_and_enforces_lengths(spark):
     root = data_dir("sf0.001")
     where = tempfile.mkdtemp(prefix="catalog-")
+    delivered = Warehouse(spark, root).raw
+    too_long = tempfile.mkdtemp(prefix="too-long-")
+    delivered.withColumn("ticker", F.lit("ELEVENCHARS")).limit(3).write.parquet(f"{too_long}/price_bars.parquet")
+    with pytest.raises(Exception, match="longer than 10"):
+        ingest.create_raw_layers(spark, too_long, where)
+    assert not spark.catalog.tableExists("raw.stock_prices")
     first = ingest.create_raw_layers(spark, root, where)
-    assert first.count() == 0 and first.columns == S.RAW_COLUMNS
+    assert first.columns == S.RAW_COLUMNS
+    assert first.exceptAll(delivered.select(*S.RAW_COLUMNS)).isEmpty() and first.count() == delivered.count() > 0
+    rows = first.count()
     spark.sql("INSERT INTO raw.stock_prices VALUES (DATE'2024-01-02', 1, 1, 1, 1, 1, 5, 'AAPL', "
               "TIMESTAMP_NTZ'2024-01-02 22:00:00', DATE'2024-01-03', 'f')")
     again = ingest.create_raw_layers(spark, root, where)
-    assert again.count() == 1
+    assert again.count() == rows + 1
     assert {r.namespace for r in spark.sql("SHOW NAMESPACES").collect()} >= {"raw", "staging", "analytics"}
     with pytest.raises(Exception):
         spark.sql("INSERT INTO raw.stock_prices VALUES (DATE'2024-01-02', 1, 1, 1, 1, 1, 5, 'ELEVENCHARS', "
                   "TIMESTAMP_NTZ'2024-01-02 22:00:00', DATE'2024-01-03', 'f')")
-    assert ingest.create_raw_layers(spark, root, where).count() == 1
+    assert ingest.create_raw_layers(spark, root, where).count() == rows + 1
 
 
 def test_uncommitted_version_is_invisible(spark):

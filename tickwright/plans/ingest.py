@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -227,14 +228,22 @@ def raw_load_restart(spark: SparkSession, root: str, load_day: str = DEFAULT_LOA
 
 def create_raw_layers(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create, if missing, the raw, staging and analytics namespaces and the
-    typed table raw.stock_prices; existing ones are left untouched.  The
-    VARCHAR limits make an insert of a longer ticker or source key fail."""
+    typed table raw.stock_prices, filled with the delivered bars; existing ones
+    are left untouched.
+
+    The rows are written before the table is created over them, so a filling
+    that fails leaves no table, and a repeated run starts anew.  A ticker or
+    source key beyond its limit fails this and every later write.
+    """
     base = warehouse_dir or f"{shared_root(spark)}/tickwright/catalog"
     for ns in NAMESPACES:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{base}/{ns}.db'")
-    ddl = S.RAW_DDL.replace("ticker STRING", f"ticker VARCHAR({S.TICKER_MAX_LEN})").replace(
-        "source_file STRING", f"source_file VARCHAR({S.SOURCE_FILE_MAX_LEN})")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS raw.stock_prices ({ddl}) USING parquet")
+    if not spark.catalog.tableExists("raw.stock_prices"):
+        files = f"{base}/raw.db/stock_prices-{uuid.uuid4().hex}"
+        landing.within_limits(Warehouse(spark, root).raw.select(*S.RAW_COLUMNS)).write.parquet(files)
+        ddl = S.RAW_DDL.replace("ticker STRING", f"ticker VARCHAR({S.TICKER_MAX_LEN})").replace(
+            "source_file STRING", f"source_file VARCHAR({S.SOURCE_FILE_MAX_LEN})")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.stock_prices ({ddl}) USING parquet LOCATION '{files}'")
     return spark.table("raw.stock_prices")
 
 

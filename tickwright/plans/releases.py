@@ -16,6 +16,7 @@ from tickwright.plans.analytics import DEFAULT_INITIAL_VALID_FROM
 from tickwright.plans.ingest import _PAGE_SYMBOLS, DEFAULT_EXTRACT_AS_OF, DEFAULT_LOAD_DAY, raw_store
 from tickwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tickwright.sources import html
+from tickwright.sources.batches import read_batches
 from tickwright.workspace import VersionedTable, new_dir, replace_files
 
 log = logging.getLogger(__name__)
@@ -79,20 +80,33 @@ def raw_table_rebuild(spark: SparkSession, root: str, load_day: str = DEFAULT_LO
     return store.table()
 
 
+BATCH_DDL = "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, volume DOUBLE, ticker STRING"
+
+
+def fetch_batches(store: DataFrame, symbols: DataFrame, end: str, folder: str) -> str:
+    """Writes the bars before ``end`` of ``symbols`` (symbol, batch) as one
+    folder of files for each batch; returns ``folder``."""
+    bars = store.where(F.col("price_date") < F.lit(end).cast("date")).join(symbols, F.col("ticker") == F.col("symbol"))
+    bars.select(*extract.vendor_columns(), "batch").write.partitionBy("batch").parquet(folder)
+    return folder
+
+
 def history_backfill(spark: SparkSession, root: str, as_of: str = DEFAULT_EXTRACT_AS_OF,
                      landing_root: str | None = None) -> DataFrame:
     """The whole price history of every symbol listed up to ``as_of``, landed as
     the partition ``run_date=<as_of date>`` of ``landing_root``.
 
-    The bars of all listing pages are fetched by one join, so a symbol on
-    several pages gives its bars once.  Without any row the job fails; whatever
-    fails, the earlier partition stays.
+    The history comes in one batch for each listing page, with the bars of the
+    symbols that no earlier page lists, and the batches are put together by
+    column name.  Without any row the job fails; whatever fails, the earlier
+    partition stays.
     """
     instant = _dt.datetime.fromisoformat(str(as_of))
     wh = Warehouse(spark, root)
     pages = wh.table("constituent_pages").where(F.col("fetched_at") <= F.lit(f"{instant}+00:00").cast("timestamp"))
-    symbols = html.table_symbols(pages).where("symbol is not null").select("symbol").distinct()
-    rows = extract.land_rows(extract.price_history(wh.staging, symbols, None, instant.date().isoformat()), instant)
+    symbols = html.table_symbols(pages).where("symbol is not null").groupBy("symbol").agg(F.min("page_id").alias("batch"))
+    batches = fetch_batches(wh.staging, symbols, instant.date().isoformat(), new_dir(spark, "vendor-batches"))
+    rows = extract.landed_rows(read_batches(spark, batches, BATCH_DDL), instant)
     path = f"{landing_root or new_dir(spark, 'landing')}/run_date={instant.date()}"
     if not replace_files(rows.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date"), path):
         raise RuntimeError("no listed symbol has any price history")

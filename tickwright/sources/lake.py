@@ -53,33 +53,44 @@ def price_objects(objects: DataFrame, pattern: str = PRICE_FILE_PATTERN) -> Data
     return objects.where(F.col("object_key").rlike(f"^(?:{pattern})$"))
 
 
-def _listing(recursive: bool):
-    """mapInPandas function listing what lies under each path."""
-    def run(batches):
-        import pandas as pd
-        import pyarrow.fs as pafs
-        for pdf in batches:
-            for path in pdf["path"]:
-                fs, base = pafs.FileSystem.from_uri(path)
-                found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=recursive))
-                if not found:
-                    continue
-                yield pd.DataFrame({
-                    "path": [path.rstrip("/") + f.path[len(base.rstrip("/")):] for f in found],
-                    "folder": [f.type == pafs.FileType.Directory for f in found],
-                    "size_bytes": [f.size or 0 for f in found],
-                    "modified_at": pd.to_datetime([f.mtime_ns for f in found], utc=True).floor("ms")})
-    return run
+def _listing(batches):
+    """mapInPandas function listing what lies in each folder."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+    for pdf in batches:
+        for path in pdf["path"]:
+            fs, base = pafs.FileSystem.from_uri(path)
+            found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+            if not found:
+                continue
+            yield pd.DataFrame({
+                "path": [path.rstrip("/") + f.path[len(base.rstrip("/")):] for f in found],
+                "folder": [f.type == pafs.FileType.Directory for f in found],
+                "size_bytes": [f.size or 0 for f in found],
+                "modified_at": pd.to_datetime([f.mtime_ns for f in found], utc=True).floor("ms")})
+
+
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """Deals small rows that stand for much work over as many tasks as a
+    shuffle has; without a number they would be merged into one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every file under ``root/prefix``, markers and side files included, with
-    keys relative to ``root``.  Tasks list the folders; contents are not read."""
+    keys relative to ``root``.
+
+    Folders are listed level by level, those of a level in parallel; contents
+    are not read.  The listing of each level is stored, so it is made once.
+    """
     ddl = "path STRING, folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
-    top = spark.createDataFrame([(f"{root.rstrip('/')}/{prefix}".rstrip("/"),)], "path STRING")
-    first = top.mapInPandas(_listing(False), ddl)
-    below = first.where("folder").select("path").repartition("path").mapInPandas(_listing(True), ddl)
-    return first.unionByName(below).where("not folder").select(
+    record, level = new_dir(spark, "listings"), 0
+    folders = spark.createDataFrame([(f"{root.rstrip('/')}/{prefix}".rstrip("/"),)], "path STRING")
+    while level == 0 or not folders.isEmpty():
+        (spread(folders, "path") if level else folders).mapInPandas(_listing, ddl).write.parquet(f"{record}/level={level}")
+        folders = spark.read.schema(ddl).parquet(f"{record}/level={level}").where("folder").select("path")
+        level += 1
+    return spark.read.schema(ddl).parquet(*[f"{record}/level={k}" for k in range(level)]).where("not folder").select(
         F.substring("path", F.lit(len(root.rstrip("/")) + 2), F.length("path")).alias("object_key"), "size_bytes", "modified_at")
 
 
@@ -110,7 +121,7 @@ def copy_objects(spark: SparkSession, sources: DataFrame, dst_root: str) -> Data
     ``dst_root/object_key`` on any file system pyarrow reaches (local, S3,
     HDFS, GCS), a few megabytes at a time.  Returns (object_key, bytes) per
     copied file; evaluating it copies."""
-    return sources.select("src_path", "object_key").repartition("object_key").mapInPandas(
+    return spread(sources.select("src_path", "object_key"), "object_key").mapInPandas(
         _copy_files(dst_root), "object_key STRING, bytes BIGINT")
 
 
