@@ -1,3 +1,5 @@
+import pytest
+
 from tickwright.operators import quality
 from tickwright.session import cluster_conf
 
@@ -23,3 +25,14 @@ def test_cluster_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_report_logs_warnings_and_fails_only_as_a_gate(spark, caplog):
+    ddl = "check STRING, table_name STRING, column_name STRING, failures BIGINT, passed BOOLEAN"
+    warning, error = ("unique", "dim_company", "ticker", 3, False), ("not_null", "price_bars", "close", 2, False)
+    assert quality.reported(spark.createDataFrame([warning], ddl), gate=True).count() == 1
+    assert "unique dim_company ticker: 3 failures" in caplog.text
+    report = spark.createDataFrame([warning, error], ddl)
+    assert quality.reported(report).exceptAll(report).isEmpty()
+    with pytest.raises(ValueError, match="price_bars close: 2"):
+        quality.reported(report, gate=True)

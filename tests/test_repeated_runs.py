@@ -3,15 +3,17 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwright import schemas as S
-from tickwright.operators import quality
+from tickwright.__main__ import clock_defaults
 from tickwright.plans import ingest, reports
 from tickwright.plans.warehouse import Warehouse
-from tickwright.sources import lake
+from tickwright.sources import lake, raw_store
 from tickwright.sources.raw_store import RawStore
 from tickwright.streaming import raw_load
 from tickwright.workspace import PartitionedStore
@@ -84,9 +86,47 @@ def test_nightly_run_publishes_the_newest_partition(spark, tmp_path):
     assert row.rows_loaded == newest.rows.count() and row.files_loaded == row.objects_published > 0
 
 
-def test_quality_gate_fails_on_errors_and_not_on_warnings(spark):
-    ddl = "check STRING, table_name STRING, column_name STRING, failures BIGINT, passed BOOLEAN"
-    warning, error = ("unique", "dim_company", "ticker", 3, False), ("not_null", "price_bars", "close", 2, False)
-    quality.require_passed(spark.createDataFrame([warning], ddl))
-    with pytest.raises(ValueError, match="price_bars close: 2"):
-        quality.require_passed(spark.createDataFrame([warning, error], ddl))
+
+def test_only_new_files_are_opened(spark, tmp_path):
+    """Files of a nested store; one is rewritten and one added after a load."""
+    stage, rows = tmp_path / "lake", spark.createDataFrame(
+        [(1704153600000, 1.0, 2.0, 0.5, 1.5, 1.5, 100.0, "AAA", dt.datetime(2024, 1, 3))], S.struct(S.LANDING_DDL.replace(", file_key STRING", "")))
+
+    def put(key, n):
+        (stage / key).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.concat_tables([rows.toArrow()] * n), stage / key)
+
+    keys = [f"raw/date=2024-01-0{d}/part-00{p}/prices.parquet" for d in (3, 4) for p in (0, 1)]
+    for key in keys[:3]:
+        put(key, 2)
+    put("raw/date=2024-01-03/manifest.json", 1)
+    store = RawStore(spark, str(tmp_path / "raw"))
+    first = store.load_files(str(stage), lake.list_objects(spark, str(stage)), "2024-01-05")
+    assert (first.files, first.rows) == (3, 6)
+    put(keys[0], 5)
+    put(keys[3], 1)
+    opened = []
+    read = raw_store.read_landing_files
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(raw_store, "read_landing_files", lambda *args: opened.append(read(*args)) or opened[-1])
+        second = store.load_files(str(stage), lake.list_objects(spark, str(stage)), "2024-01-06")
+    assert {name.split("/lake/")[1] for name in opened[0].inputFiles()} == {keys[0], keys[3]}
+    assert (second.files, second.rows) == (2, 6)
+    again = store.load_files(str(stage), lake.list_objects(spark, str(stage)), "2024-01-07")
+    assert again.files == 0 and store.table().count() == 12
+
+
+def test_folders_of_a_level_are_listed_by_several_tasks(spark, tmp_path):
+    for k in range(12):
+        (tmp_path / f"a{k % 3}" / f"b{k}" / "c").mkdir(parents=True)
+        (tmp_path / f"a{k % 3}" / f"b{k}" / "c" / "file").write_text("x" * k)
+    (tmp_path / "top").write_text("")
+    listed = lake.list_objects(spark, str(tmp_path))
+    assert {(r.object_key, r.size_bytes) for r in listed.collect()} == {("top", 0)} | {(f"a{k % 3}/b{k}/c/file", k) for k in range(12)}
+    dealt = lake.spread(spark.createDataFrame([(str(k),) for k in range(40)], "path STRING"), "path")
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_scheduled_jobs_are_stamped_with_their_own_time():
+    given = clock_defaults(ingest.nightly_ingest)
+    assert given["load_day"] == given["as_of"][:10] >= "2026" and clock_defaults(ingest.latest_partition) == {}

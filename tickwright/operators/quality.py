@@ -103,12 +103,15 @@ def failed_checks(report: DataFrame) -> DataFrame:
     return report.where(~F.col("passed") & cond)
 
 
-def require_passed(report: DataFrame) -> None:
-    """Fails the run if a check does; warning checks are only logged.  The
-    report has a row per check, so it is small."""
-    failed = {(r["check"], r["table_name"], r["column_name"]): r["failures"] for r in report.where(~F.col("passed")).collect()}
+def reported(report: DataFrame, gate: bool = False) -> DataFrame:
+    """The report, evaluated once: it has a row per check, so it is small.
+    Warning checks that found something are logged; with ``gate`` the run fails
+    if any other check does."""
+    rows = report.collect()
+    failed = {(r["check"], r["table_name"], r["column_name"]): r["failures"] for r in rows if not r["passed"]}
     for name in failed.keys() & WARNING_CHECKS:
         log.warning("check %s: %d failures", " ".join(name), failed[name])
     errors = {name: n for name, n in failed.items() if name not in WARNING_CHECKS}
-    if errors:
+    if gate and errors:
         raise ValueError("data checks failed: " + "; ".join(f"{' '.join(name)}: {n}" for name, n in sorted(errors.items())))
+    return report.sparkSession.createDataFrame(rows, report.schema)

@@ -200,11 +200,11 @@ def incremental_raw_load(spark: SparkSession, root: str, load_day: str = DEFAULT
 
 def load_summary(spark: SparkSession, root: str, load_day: str = DEFAULT_LOAD_DAY,
                  store_path: str | None = None) -> DataFrame:
-    """Totals of one incremental load run; the per-file status goes to the log."""
+    """Totals of one incremental load run.  Status and rows of each file are in
+    the run's stored manifest, whose path goes to the log."""
     store, pending = _run_load(spark, root, load_day, store_path)
     if pending.files:
-        for r in spark.read.parquet(pending.manifest_path).collect():
-            log.info("loaded %s: %s, %d rows, 0 errors", r["file_key"], r["status"], r["rows"])
+        log.info("loaded %d files, %d rows, 0 errors; status of each file: %s", pending.files, pending.rows, pending.manifest_path)
     total = store.table().agg(F.count(F.lit(1))).first()[0]
     return spark.createDataFrame(
         [(pending.files, pending.rows, 0, total)],
@@ -340,10 +340,7 @@ def nightly_ingest(spark: SparkSession, root: str, lake_root: str, as_of=DEFAULT
                         F.regexp_extract("object_key", r"/part-(\d+)", 1).cast("int")).alias("object_key"))
     published = lake.copy_objects(spark, numbered, lake_root).agg(F.count(F.lit(1))).first()[0]
     objects = lake.list_objects(spark, lake_root, f"{lake.RUN_PREFIX}{run_date}")
-    rows = landing.scan_landing_files(spark, f"{lake_root}/{lake.RUN_PREFIX}{run_date}")
-    rows = rows.withColumn("file_key", F.concat(F.lit(f"{lake.RUN_PREFIX}{run_date}/"), "file_key"))
-    store = raw_store(spark, root, store_path)
-    pending = store.load(rows, objects, load_day)
+    pending = raw_store(spark, root, store_path).load_files(lake_root, objects, load_day)
     return spark.createDataFrame(
         [(run_date, published, pending.files, pending.rows)],
         "run_date STRING, objects_published BIGINT, files_loaded BIGINT, rows_loaded BIGINT")

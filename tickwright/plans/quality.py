@@ -44,15 +44,12 @@ def quality_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                    target: str | None = None, gate: bool = False) -> DataFrame:
     """The sixteen checks over the raw table and freshly built marts.  The
     marts are materialised first, so each check scans stored tables instead
-    of recomputing the fact.  With ``gate`` the run fails when a check does,
-    warnings aside."""
+    of recomputing the fact.  Warnings are logged; with ``gate`` the run fails
+    when another check does."""
     wh = Warehouse(spark, root, as_of)
     built = materialize_marts(spark, root, as_of, target, with_history=False)
-    report = quality.quality_report(wh.raw, built["dim_company"], built["dim_date"],
-                                    built["fct_daily_prices"])
-    if gate:
-        quality.require_passed(report)
-    return report
+    return quality.reported(quality.quality_report(wh.raw, built["dim_company"], built["dim_date"],
+                                                   built["fct_daily_prices"]), gate)
 
 
 _W = f"WITH {WAREHOUSE_CTES}"

@@ -54,7 +54,7 @@ def release_marts(raw: DataFrame, sector_rules: DataFrame, target: str, as_of: s
     days = write("dim_date", marts.dim_date(spark))
     fact = marts.fact_daily_prices(staging.build_staging(usable), companies)
     prices = write("fct_daily_prices", fact.repartitionByRange("price_date", "ticker").sortWithinPartitions("price_date", "ticker"))
-    quality.require_passed(quality.quality_report(usable, companies, days, prices))
+    quality.reported(quality.quality_report(usable, companies, days, prices), gate=True)
     VersionedTable(spark, target).commit_path(folder, {"as_of": as_of})
     return published_marts(spark, target)
 
