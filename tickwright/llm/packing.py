@@ -33,8 +33,7 @@ def _pieces(tokenizer: str, end: int, length: int):
         encoder, tail = token_ids(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(
-                    x.as_py() for x in batch.column("text"))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 ids += tail
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]

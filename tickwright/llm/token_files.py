@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.storage import stored
 from tickwright.llm.token_ids import token_ids
+from tickwright.sources.lake import spread
 from tickwright.workspace import new_dir
 
 STRIDE = 512
@@ -105,8 +106,7 @@ def _written(folder: str, tokenizer: str, end: int, file_tokens: int):
             return pa.RecordBatch.from_pylist([{"task": task, "file": files, "path": path, "tokens": ends[-1]}])
 
         for batch in batches:
-            texts = (x.as_py() for x in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 doc_ids.append(doc_id)
                 parts.append(ids + tail)
                 ends.append((ends[-1] if ends else 0) + len(parts[-1]) // 4)
@@ -153,4 +153,4 @@ def read_token_files(folder: str, files: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     placed = files.select("path", F.expr("sum(tokens) over (order by task, file) - tokens").alias("before"))
-    return placed.repartition("path").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return spread(placed, "path").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
