@@ -59,7 +59,45 @@ def test_main_text_leaves_out_what_surrounds_it():
       <div class="cookie-notice">We use cookies</div><article><h1>Title &amp; more</h1><p>Hel<b>lo</b>&nbsp; world<br>again
       <form>Name <input></form><script>var a = "</p>";</script><p>End<div id="comments"><div>first!</div></div></article>
       <footer>&copy; x</footer>"""
-    assert page_templates.main_text(page, set(), set()) == "Title & more Hello world again End"
+    assert page_templates.main_text(page) == "Title & more Hello world again End"
+
+
+@pytest.mark.parametrize("inside, text", [
+    ("<section id='related-work'>Earlier work</section>", "Earlier work"), ("<h2 id='search-results'>Results</h2>", "Results"),
+    ("<div class='entry-header'><h1>Head</h1></div>", "Head"), ("<p class='notice'>Note", ""), ("<ul><li class='share'>Share<li>Item</ul>", "Item"),
+    ("<svg/>Icon", "Icon"), ("<svg><path/></svg>ok", "ok"), ("<button>Push<p>more", "Push more"), ("<div class='comments'><p>First!</div>", ""),
+    ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"), ("</div></p>stray", "stray"), ("x &lt; y<!-- no --> z", "x < y z"), ("<p hidden>no</p>", "")])
+def test_nothing_else_of_an_article_is_lost(inside, text):
+    page = f"<body><header>Top</header><article>{inside}<p>The end.</p></article><aside><article>Teaser</article></aside><article>More</article>"
+    assert page_templates.main_text(page) == f"{text} The end.".strip()
+
+
+def _site(host, body, n=6):
+    """Invented pages of one host; every page also comes as a copy."""
+    words = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta"]
+    return [(k * 100 + i, f"http://{host}/{i}/{k}", "<html><body>" + body(i, words[i % 6]) + "</body></html>") for i in range(n) for k in (1, 2)]
+
+
+def test_the_template_tells_the_article_where_no_element_does(spark):
+    """Menus and boxes vary from page to page, and no name says what they are."""
+    rows = _site("d.example", lambda i, w: f"<div class=x1><a>{w}</a><a>{w} two</a></div><table><tr><td class=c>{f'Text of {w}. ' * (i + 3)}"
+                 f"<div class=z>Thanks for reading</div><td class=r>{w} box</table><div class=y>Imprint</div>")
+    got = {r.page_id: r.text for r in page_templates.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {page_id: (f"Text of {w}. " * (i + 3)).strip() for page_id, url, _ in rows for i in [int(url.split("/")[3])]
+                   for w in [["alpha", "beta", "gamma", "delta", "epsilon", "zeta"][i]]}
+
+
+def test_hinted_elements_go_only_if_the_site_repeats_them(spark):
+    rows = _site("e.example", lambda i, w: f"<article><p>Story {w}</p>" + ("<div class='related-work'>Cited</div>" if i == 1 else "")
+                 + f"<div class='share-box'>Tell {w}</div></article>")
+    got = {r.url.split("/")[3]: r.text for r in page_templates.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got["0"] == "Story alpha" and got["1"] == "Story beta Cited"
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    rows = [(i, "http://f.example/%d" % i, "<body><div class='top'>Site</div><div><p>The only story here</p></div></body>") for i in range(5)]
+    got = page_templates.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.text for r in got} == {"The only story here"}
 
 
 def test_text_of_pages_without_an_article_element(spark):
