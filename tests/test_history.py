@@ -144,6 +144,8 @@ def test_store_writes_closed_versions_once(spark, tmp_path):
     assert _versions(again.history()) == FINAL and again.last_run() == T3
     with pytest.raises(ValueError):
         again.apply(_current(spark, RUNS[0][1]), T2)
-    again.seed(again.history())
+    again.apply(_current(spark, []), T3 + dt.timedelta(days=1))
+    assert again.open_versions().isEmpty() and again.history().count() == len(FINAL)
+    again.seed(store.history())
     again.apply(_current(spark, RUNS[-1][1]), T3)
     assert _versions(again.history()) == FINAL

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,22 +32,24 @@ class HistoryStore:
         last = self.log.latest()
         return _dt.datetime.fromisoformat(last["meta"]["as_of"]) if last else None
 
-    def _read(self, closed: bool) -> DataFrame:
+    def open_versions(self) -> DataFrame:
+        """Only the folder of the last run is listed and read."""
+        last = self.log.latest()
+        try:
+            return scd2.empty_history(self.spark) if last is None else self.spark.read.schema(
+                S.struct(S.HISTORY_DDL)).parquet(f"{self.runs}/run={last['meta']['run']}/open=true")
+        except AnalysisException:  # the run left no version open
+            return scd2.empty_history(self.spark)
+
+    def history(self) -> DataFrame:
         last = self.log.latest()
         if last is None:
             return scd2.empty_history(self.spark)
         rows = self.spark.read.schema(S.struct(f"{S.HISTORY_DDL}, run STRING, open BOOLEAN")).parquet(self.runs)
         # Both are folder names, so only the folders in use are read.
         current = F.col("open") & (F.col("run") == last["meta"]["run"])
-        if closed:
-            current |= ~F.col("open") & F.col("run").isin(last["meta"]["closed_in"])
-        return rows.where(current).select(*S.HISTORY_COLUMNS)
-
-    def open_versions(self) -> DataFrame:
-        return self._read(closed=False)
-
-    def history(self) -> DataFrame:
-        return self._read(closed=True)
+        closed = ~F.col("open") & F.col("run").isin(last["meta"]["closed_in"])
+        return rows.where(current | closed).select(*S.HISTORY_COLUMNS)
 
     def _commit(self, versions: DataFrame, as_of: _dt.datetime, closed_in: list[str]) -> None:
         run = uuid.uuid4().hex
