@@ -54,6 +54,39 @@ def test_records_without_a_stated_length_and_other_tools(spark, tmp_path):
     assert [len(r.payload) for r in rows] == [100_000] * 3
 
 
+def _foreign(record_id, payload, digest):
+    """A made-up record as other tools write it, with headers in other cases."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    return (f"WARC/1.0\r\nwarc-type: response\r\nWARC-RECORD-ID:<{record_id}>\r\nWARC-Payload-Digest: {digest}\r\n"
+            f"content-type: application/http\r\ncontent-length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("with_payload", [True, False], ids=["payloads", "headers"])
+def test_archives_of_other_tools(spark, tmp_path, with_payload):
+    payloads = {"a": b"x" * 200_000, "b": b"", "c": b"line\r\n\r\nline", "d": b"end"}
+    digests = {"a": "sha256:" + hashlib.sha256(payloads["a"]).hexdigest(), "b": "sha1:" + hashlib.sha1(b"").hexdigest(),
+               "c": "SHA-256:" + base64.b32encode(hashlib.sha256(payloads["c"]).digest()).decode(), "d": "crc32:unchecked"}
+    records = b"".join(_foreign(i, payloads[i], digests[i]) for i in payloads)
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    (tmp_path / "_unfinished").mkdir()
+    (tmp_path / "plain.warc").write_bytes(records)
+    (tmp_path / "deep" / "er" / "one-member.warc.gz").write_bytes(gzip.compress(records))
+    (tmp_path / "_unfinished" / "part.warc").write_bytes(records)
+    warc.register(spark)
+    reader = spark.read.format("warc")
+    read = (reader if with_payload else reader.schema("record_id string, payload_digest string")).load(str(tmp_path))
+    got = sorted((r.record_id, r.payload_digest, bytes(r.payload) if with_payload else None) for r in read.collect())
+    assert got == sorted((i, digests[i].removeprefix("sha1:"), payloads[i] if with_payload else None) for i in payloads for _ in range(2))
+
+
+def test_damaged_payload_is_reported(spark, tmp_path):
+    # The digest is wrong on purpose.
+    (tmp_path / "damaged.warc").write_bytes(_foreign("a", b"text", "sha256:" + "0" * 64))
+    warc.register(spark)
+    with pytest.raises(Exception, match="does not match its digest"):
+        spark.read.format("warc").load(str(tmp_path)).collect()
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>t</title></head><body><header>Top</header><nav><ul><li><a>Home</a></ul></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Title &amp; more</h1><p>Hel<b>lo</b>&nbsp; world<br>again

@@ -8,8 +8,13 @@ record after inflating a header.
 
 Reading: files are grouped into partitions by size; filters on ``record_type``,
 ``record_id``, ``target_uri`` and ``payload_digest`` are applied to parsed
-headers, before anything else of a record is inflated; payloads are inflated
-only when the schema asks for them.  Call ``register`` once per session.
+headers, before anything else of a record is inflated.  Spark does not tell a
+Python source which columns a query selects, so give ``spark.read`` a schema
+without ``payload`` to leave payloads alone.  Call ``register`` once per session.
+
+Archives of other tools are read as well: plain ``.warc`` files, several records
+in one gzip member, subfolders, header names in any case.  SHA-1 digests come
+without a prefix, those of other kinds as ``kind:value``.
 """
 
 from __future__ import annotations
@@ -46,6 +51,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def is_digest_of(digest: str, payload: bytes) -> bool:
+    """Whether ``digest`` (``kind:value``, SHA-1 without a kind), in base32 or
+    hexadecimal, is that of ``payload``; true for kinds that are not known."""
+    kind, _, value = digest.rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
 def record_bytes(fields: dict[str, object], payload: bytes | None) -> bytes:
     """One record as a gzip member."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -75,21 +91,32 @@ def member_length(start: bytes) -> int | None:
 
 
 class RecordReader:
-    """Walks over the records of one gzipped archive."""
+    """Walks over the records of one archive."""
 
     def __init__(self, source: pa.NativeFile):
         self.source, self.at, self.size = source, 0, source.size()
 
     def records(self) -> Iterator[tuple[dict[str, str], Member]]:
-        """Headers of each record, and the member to take its block from.  Only
-        what the headers need is inflated before the caller asks for more."""
+        """Headers of each record, by lower-case name, and the member to take
+        its block from.  Only what the headers need is inflated before the
+        caller asks for more."""
         while self.at < self.size:
-            member = Member(self.source, self.at)
-            while b"\r\n\r\n" not in member.data and member.more():
-                pass
-            head, _, member.data = bytes(member.data).partition(b"\r\n\r\n")
-            lines = head.decode("utf-8", "replace").split("\r\n")
-            yield dict(line.split(": ", 1) for line in lines[1:] if ": " in line), member
+            zipped = self.source.read_at(2, self.at) == b"\x1f\x8b"
+            member = (Member if zipped else PlainRecords)(self.source, self.at)
+            while True:
+                while b"\r\n\r\n" not in member.data and member.more():
+                    pass
+                head, found, member.data = bytes(member.data).partition(b"\r\n\r\n")
+                if not found:
+                    break
+                lines = head.decode("utf-8", "replace").split("\r\n")
+                named = (line.partition(":") for line in lines[1:] if ":" in line)
+                headers = {name.strip().lower(): value.strip() for name, _, value in named}
+                member.left = int(headers.get("content-length", 0))
+                yield headers, member
+                if member.length is not None:
+                    break
+                member.skip(member.left + 4)
             self.at = member.end()
 
 
@@ -99,6 +126,7 @@ class Member:
     def __init__(self, source: pa.NativeFile, start: int):
         self.source, self.start, self.read = source, start, 0
         self.inflate, self.data, self.length = zlib.decompressobj(31), b"", None
+        self.left = 0  # bytes of the current block that were not taken yet
 
     def more(self, size: int = 2048) -> bool:
         """Inflates another stretch; false at the member's end."""
@@ -113,15 +141,27 @@ class Member:
         self.data += self.inflate.decompress(raw)
         return True
 
-    def block(self, length: int) -> bytes:
-        parts, have = [self.data], len(self.data)
+    def block(self) -> bytes:
+        """The current record's block."""
+        length, parts, have = self.left, [self.data], len(self.data)
         while have < length:
             self.data = b""
             if not self.more(_CHUNK):
-                raise ValueError(f"record at byte {self.start} is shorter than it says")
+                raise ValueError(f"a record in the member at byte {self.start} is shorter than it says")
             parts.append(self.data)
             have += len(self.data)
-        return b"".join(parts)[:length]
+        whole = b"".join(parts)
+        self.data, self.left = whole[length:], 0
+        return whole[:length]
+
+    def skip(self, length: int) -> None:
+        """Passes over ``length`` bytes, or what is left of them."""
+        while len(self.data) < length:
+            length -= len(self.data)
+            self.data = b""
+            if not self.more(_CHUNK):
+                return
+        self.data = self.data[length:]
 
     def end(self) -> int:
         """First byte after the member; inflates the rest only if no length is stated."""
@@ -132,6 +172,23 @@ class Member:
         return self.start + self.read - len(self.inflate.unused_data)
 
 
+class PlainRecords(Member):
+    """The records of an archive that is not compressed."""
+
+    def more(self, size: int = 2048) -> bool:
+        raw = self.source.read_at(size, self.start + self.read)
+        self.read += len(raw)
+        self.data += raw
+        return bool(raw)
+
+    def skip(self, length: int) -> None:
+        self.read += max(0, length - len(self.data))
+        self.data = self.data[length:]
+
+    def end(self) -> int:
+        return self.source.size()
+
+
 @dataclass
 class Files(InputPartition):
     paths: tuple[str, ...]
@@ -155,8 +212,10 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
         system, root = pafs.FileSystem.from_uri(self.folder)
         groups, size = [[]], 0
-        for file in sorted(system.get_file_info(pafs.FileSelector(root)), key=lambda f: f.path):
-            if file.path.endswith(".warc.gz"):
+        for file in sorted(system.get_file_info(pafs.FileSelector(root, recursive=True)), key=lambda f: f.path):
+            # Names that start with an underscore hold the files of unfinished runs.
+            hidden = any(name.startswith(("_", ".")) for name in file.path[len(root):].split("/"))
+            if file.path.endswith((".warc.gz", ".warc")) and file.is_file and not hidden:
                 if groups[-1] and size + file.size > self.partition_bytes:
                     groups.append([])
                     size = 0
@@ -180,7 +239,7 @@ class WarcReader(DataSourceReader):
         yield self._batch(rows)
 
     def _row(self, headers: dict[str, str], member: Member) -> dict | None:
-        row: dict = {column: headers.get(name) for column, name in HEADERS.items()}
+        row: dict = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
         for column in ("record_id", "refers_to"):
             row[column] = row[column] and row[column].strip("<>")
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
@@ -188,10 +247,10 @@ class WarcReader(DataSourceReader):
         if any(row[column] not in values for column, values in self.wanted):
             return None
         if "payload" in self.columns and row["record_type"] != "revisit":
-            block = member.block(int(headers.get("Content-Length", 0)))
-            if headers.get("Content-Type", "").startswith("application/http"):
+            block = member.block()
+            if headers.get("content-type", "").lower().startswith("application/http"):
                 block = block.partition(b"\r\n\r\n")[2]
-            if row["payload_digest"] and payload_digest(block) != row["payload_digest"]:
+            if row["payload_digest"] and not is_digest_of(row["payload_digest"], block):
                 raise ValueError(f"payload of {row['record_id']} does not match its digest")
             row["payload"] = block
         return row
