@@ -6,7 +6,7 @@ paragraphs, and a paragraph is inserted or deleted by adding or subtracting its
 vector.
 
 A vector has two parts.  The first has random lanes of 32 bits: equal sums mean
-equal paragraphs.  The second has lanes of 16 bits that add up signs drawn for
+equal paragraphs.  The second has lanes of 32 bits that add up signs drawn for
 the paragraph's three-word runs: the angle between two sums tells how much of
 their text two documents share.
 """
@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 from tickwright.llm.words import mixed_bits, text_bytes, window_hashes, word_hashes
 
 EQUAL_LANES, LIKE_LANES = 32, 128
-PART_ROWS = 5_000
+#: Documents are dealt out by ranges of their ids, of about so many rows each
+#: until there are so many ranges; from then on the ranges grow.
+PART_ROWS, MAX_PARTS = 5_000, 16_384
 _BREAK = word_hashes(text_bytes("\x00"))[0]
 
 
@@ -47,7 +49,7 @@ class Fingerprint:
         if len(runs):
             runs = runs[~(breaks[:-2] | breaks[1:-1] | breaks[2:])]
         bits = np.unpackbits(np.stack([runs, mixed_bits(runs + np.uint64(1))], axis=1).view(np.uint8), axis=None).reshape(-1, LIKE_LANES)
-        return cls(equal, (2 * bits.sum(axis=0, dtype=np.int64) - len(runs)).astype(np.int16))
+        return cls(equal, (2 * bits.sum(axis=0, dtype=np.int64) - len(runs)).astype(np.int32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.equal + other.equal, self.like + other.like)
@@ -56,7 +58,7 @@ class Fingerprint:
         return Fingerprint(self.equal - other.equal, self.like - other.like)
 
     def __str__(self) -> str:
-        return base64.b64encode(self.equal.astype("<u4").tobytes() + self.like.astype("<i2").tobytes()).decode()
+        return base64.b64encode(self.equal.astype("<u4").tobytes() + self.like.astype("<i4").tobytes()).decode()
 
     def likeness(self, other: Fingerprint) -> float:
         """1 for equal paragraphs, else about the share of text in common."""
@@ -106,8 +108,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce("doc_id", F.lit(-2 ** 63))
     n = docs.count()
-    parts = max(1, n // PART_ROWS)
-    found = docs.agg(F.percentile_approx(key, [i / parts for i in range(parts)], 100 * parts), F.min(key)).first()
+    parts = min(MAX_PARTS, max(1, n // PART_ROWS))
+    found = docs.agg(F.percentile_approx(key, [i / parts for i in range(parts)], 20 * parts), F.min(key)).first()
     # The smallest doc_id of each part; its row also closes the part before.
     firsts = np.array(sorted({*(found[0] or []), *([] if found[1] is None else [found[1]])}), np.int64)
 
