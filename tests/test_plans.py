@@ -2,10 +2,14 @@
 filters and column pruning reach the Parquet scans."""
 
 import contextlib
+import datetime as dt
 import io
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tickwright import schemas as S
+from tickwright.operators import marts as mart_tables
+from tickwright.operators import merge
 from tickwright.plans import analytics, ingest, marts
 from tickwright.plans.warehouse import Warehouse
 
@@ -62,3 +66,26 @@ def test_flagship_over_stored_marts_reads_few_fact_columns(spark):
     fact_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "daily_pct_change" in line]
     assert fact_scan and "open_price" not in fact_scan[0] and "volume" not in fact_scan[0]
     assert "GreaterThanOrEqual(price_date,2025-01-01)" in plan
+
+
+def test_stored_fact_takes_one_shuffle_of_the_bars(spark):
+    """Deliveries are shuffled once, into the order that the fact is stored in."""
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    fact = mart_tables.fact_in_day_order(wh.staged_rows, spark.createDataFrame([], S.struct(S.DIM_COMPANY_DDL)))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_merge_takes_one_shuffle(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    stored = spark.createDataFrame([], S.struct(S.STAGING_DDL))
+    plan = merge.merge_staging(stored, wh.staged_rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_backlog_of_loads_takes_few_steps():
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(200)]
+    steps = ingest.load_steps([(d, 10) for d in days])
+    assert len(steps) < 10 and steps[0] == (days[0], days[0]) and steps[-1][1] == days[-1]
+    assert [a for a, _ in steps[1:]] == [b + dt.timedelta(days=1) for _, b in steps[:-1]]
+    assert ingest.load_steps([(d, 10) for d in days], days[-2]) == [(days[-1], days[-1])]

@@ -42,8 +42,8 @@ def merge_batch(store: PartitionedStore, batch: DataFrame, batch_id: int, load_d
     with evaluated_once(rows):
         months = store.values_of(rows)
         if months:
-            merged, _ = merge_staging(store.read("staging", S.struct(S.STAGING_DDL), months), rows)
-            store.commit({"staging": (merged, months)}, meta={"batch_id": batch_id})
+            merged = merge_staging(store.read("staging", S.struct(S.STAGING_DDL), months), rows)
+            store.commit({"staging": (merged, months)}, meta={"batch_id": batch_id}, in_place=True)
 
 
 def stream_staging(spark: SparkSession, source_dir: str, store: PartitionedStore, load_day: str,
