@@ -97,3 +97,12 @@ def test_regimes_assign_each_ticker_to_its_nearest_centre(spark):
     for r in out:
         x = (np.array([r[c] for c in PROFILE]) - mean) / std
         assert int(np.argmin(((centres - x) ** 2).sum(axis=1))) == r.regime
+
+
+def test_correlation_blocks_are_not_copied_for_each_other_block(spark):
+    """Pairs of blocks meet without a shuffle that grows with their number."""
+    rows = [(f"T{i:02d}", dt.date(2024, 1, 1 + d), float((i * 7 + d * d * 3) % 11)) for i in range(24) for d in range(9)]
+    df = spark.createDataFrame(rows, "ticker STRING, price_date DATE, return_pct DOUBLE")
+    found = pairwise_correlation(df, block=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 24 * 23 // 2 and "explode" not in plan and "Generate" not in plan

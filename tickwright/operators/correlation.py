@@ -1,81 +1,87 @@
 """Pairwise correlation of daily returns for every two tickers.
 
-The all-pairs matrix is computed as blocked matrix products instead of a
-self-join on the trading day: tickers are numbered and cut into blocks of
-``block`` tickers; each return row is sent once to every block pair that
-contains its block, and each (block pair, calendar year) group forms a dense
-days x tickers matrix in pandas and adds up, per ticker pair and over the
-days both tickers have, n, sums, sums of squares and cross products.  A
-group holds at most ``2 * block`` tickers times one year of days, whatever
-the data size; the partial sums are then added up per pair by Spark.
+The all-pairs matrix is computed as matrix products of blocks of tickers: each
+block is one row with the series of its tickers, and every two blocks meet in a
+task.  Pairing the blocks reads them again instead of shuffling copies, and a
+task gives finished correlations, so that nothing but the result grows with the
+number of pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_SUMS_DDL = ("ticker_a STRING, ticker_b STRING, n BIGINT, sx DOUBLE, sy DOUBLE, "
-                 "sxx DOUBLE, syy DOUBLE, sxy DOUBLE")
+from tickwright.workspace import new_dir
 
+#: Tickers of one block whose pairs are returned together.
+TILE = 128
 
-def _pair_sums(pdf):
-    import numpy as np
-    import pandas as pd
-    block_a, block_b = int(pdf["block_a"].iloc[0]), int(pdf["block_b"].iloc[0])
-    wide = pdf.pivot_table(index="price_date", columns="ticker", values="r", aggfunc="first")
-    names = list(wide.columns)
-    blocks = pdf.drop_duplicates("ticker").set_index("ticker")["block"].reindex(names).to_numpy()
-    x = wide.to_numpy(dtype=float)
-    m = ~np.isnan(x)
-    x0 = np.where(m, x, 0.0)
-    mf = m.astype(float)
-    n = mf.T @ mf
-    sx = x0.T @ mf
-    sxx = (x0 * x0).T @ mf
-    sxy = x0.T @ x0
-    ia = np.where(blocks == block_a)[0]
-    ib = np.where(blocks == block_b)[0]
-    rows = []
-    for i in ia:
-        for j in ib:
-            if names[i] < names[j] and (block_a != block_b or i != j) and n[i, j] > 0:
-                rows.append((names[i], names[j], int(n[i, j]), sx[i, j], sx[j, i],
-                             sxx[i, j], sxx[j, i], sxy[i, j]))
-            elif block_a != block_b and names[j] < names[i] and n[i, j] > 0:
-                rows.append((names[j], names[i], int(n[i, j]), sx[j, i], sx[i, j],
-                             sxx[j, i], sxx[i, j], sxy[i, j]))
-    return pd.DataFrame(rows, columns=["ticker_a", "ticker_b", "n", "sx", "sy", "sxx", "syy", "sxy"])
 
+def _matrix(block: pa.Array, first: int, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names and (tickers x days) returns of a block; nan where a day is missing."""
+    series = block.flatten()
+    values = series.field("values")
+    sizes = np.diff(values.offsets.to_numpy())
+    matrix = np.full((len(series), days), np.nan)
+    matrix[np.repeat(np.arange(len(series)), sizes), series.field("days").flatten().to_numpy() - first] = values.flatten().to_numpy()
+    return np.array(series.field("ticker").to_pylist(), object), matrix
 
-def pairwise_correlation(returns: DataFrame, value: str = "return_pct", block: int = 128) -> DataFrame:
+
+def correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and correlation over them (nan: undefined) of each row of
+    ``x`` with each row of ``y``."""
+    mx, my = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float)
+    x, y = np.nan_to_num(x, nan=0.0), np.nan_to_num(y, nan=0.0)
+    n, sx, sy = mx @ my.T, x @ my.T, mx @ y.T
+    sxx, syy = (x * x) @ my.T, mx @ (y * y).T
+    va, vb = n * sxx - sx * sx, n * syy - sy * sy
+    # A constant series can leave rounding noise in n*sxx - sx^2; treat
+    # variances below 1e-12 of the raw second moment as zero.
+    varied = (n >= 2) & (va > 1e-12 * n * sxx) & (vb > 1e-12 * n * syy)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        found = np.clip((n * (x @ y.T) - sx * sy) / np.sqrt(va * vb), -1, 1)
+    return n.astype(np.int64), np.where(varied, found, np.nan)
+
+
+def _pairs(first: int, days: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (names_a, x), (names_b, y) = (_matrix(batch.column(c).slice(i, 1), first, days) for c in ("series_a", "series_b"))
+                same = batch.column("a")[i] == batch.column("b")[i]
+                for start in range(0, len(names_a), TILE):
+                    n, found = correlations(x[start:start + TILE], y)
+                    before = names_a[start:start + TILE, None] < names_b[None, :]
+                    row, column = np.nonzero((n > 0) & (before if same else True))
+                    one, two = names_a[start + row], names_b[column]
+                    ordered, found = before[row, column], found[row, column]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.where(ordered, one, two), pa.string()), pa.array(np.where(ordered, two, one), pa.string()),
+                         pa.array(n[row, column]), pa.array(found, mask=np.isnan(found))],
+                        ["ticker_a", "ticker_b", "n_days", "correlation"])
+    return run
+
+
+def pairwise_correlation(returns: DataFrame, value: str = "return_pct", block: int = 1024) -> DataFrame:
     """One row per ticker pair (ticker_a < ticker_b) with at least one common
     day: n_days and the Pearson correlation over the common days (null below
     two days or with a constant series)."""
-    r = returns.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
-        "ticker", "price_date", F.col(value).alias("r"))
-    tickers = r.select("ticker").distinct()
-    n_tickers = tickers.count()
-    n_blocks = max(1, math.ceil(n_tickers / block))
-    numbered = tickers.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("idx"))
-    rb = r.join(numbered.select("ticker", F.floor(F.col("idx") / block).cast("int").alias("block")), "ticker")
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    spread = rb.select("*", other).select(
-        "ticker", "price_date", "r", "block",
-        F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
-        F.year("price_date").alias("year"))
-    sums = spread.groupBy("block_a", "block_b", "year").applyInPandas(_pair_sums, PAIR_SUMS_DDL)
-    tot = sums.groupBy("ticker_a", "ticker_b").agg(*[F.sum(c).alias(c) for c in
-                                                     ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-    va = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    vb = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
-    clamped = F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0))
-    # A constant series can leave rounding noise in n*sxx - sx^2; treat
-    # variances below 1e-12 of the raw second moment as zero.
-    tiny_a = F.lit(1e-12) * F.col("n") * F.col("sxx")
-    tiny_b = F.lit(1e-12) * F.col("n") * F.col("syy")
-    corr = F.when((F.col("n") >= 2) & (va > tiny_a) & (vb > tiny_b), clamped)
-    return tot.select("ticker_a", "ticker_b", F.col("n").alias("n_days"), corr.alias("correlation"))
+    spark = returns.sparkSession
+    folder = new_dir(spark, "return_series")
+    r = returns.where(F.col(value).isNotNull() & ~F.isnan(value) & F.col("ticker").isNotNull())
+    r.groupBy("ticker").agg(F.collect_list(F.struct(F.unix_date("price_date").alias("day"), F.col(value).cast("double").alias("r"))).alias("s")).select(
+        "ticker", F.col("s.day").alias("days"), F.col("s.r").alias("values")).write.parquet(folder)
+    series = spark.read.schema("ticker STRING, days ARRAY<INT>, values ARRAY<DOUBLE>").parquet(folder)
+    n, first, last = series.agg(F.count("*"), F.min(F.array_min("days")), F.max(F.array_max("days"))).first()
+    n_blocks = max(1, math.ceil(n / block))
+    blocks = (series.groupBy(F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)).alias("block"))
+              .agg(F.collect_list(F.struct("ticker", "days", "values")).alias("series")).repartitionByRange(n_blocks, "block"))
+    a, b = (blocks.select(F.col("block").alias(x), F.col("series").alias(f"series_{x}")) for x in ("a", "b"))
+    return a.join(b, F.col("a") <= F.col("b")).mapInArrow(
+        _pairs(first or 0, (last or 0) - (first or 0) + 1), "ticker_a STRING, ticker_b STRING, n_days BIGINT, correlation DOUBLE")
