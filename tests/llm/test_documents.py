@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tickwright.llm import (fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, sharding,
                             text_statistics, token_files)
+from tickwright.llm.running_totals import uniform
 from tickwright.llm.storage import stored
 
 SCHEMA = "doc_id bigint, text string, source string, counts string, row int"
@@ -322,3 +323,17 @@ def test_fingerprint_is_a_multiset_of_paragraphs():
     of = fingerprints.Fingerprint.of
     assert str(of("a b c d\ne\nf")) == str(of("f\na b c d\ne")) != str(of("a b c d\ne\nf\nf"))
     assert str(of("x\ny") + of("z")) == str(of("z\nx\ny")) and str(of("x\ny\nz") - of("y")) == str(of("x\nz"))
+
+
+def test_quality_rules_learn_from_every_labelled_text(spark):
+    """Only texts that a hash places last are bad (all made up for the test)."""
+    rng = random.Random(4)
+    prose = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(90))
+    good, bad = (text_statistics.text_counts(t) for t in (prose, prose.replace(" ", "%%% ")))
+    ids = spark.range(25_000).withColumn("place", uniform(F.col("id"))).orderBy("place").select("id").toPandas()["id"].tolist()
+    noisy = set(ids[-300:])
+    columns = lambda counts: F.array(*(F.lit(int(c)).cast("bigint") for c in counts))
+    marked = spark.createDataFrame([(i, int(i not in noisy)) for i in ids], "doc_id bigint, quality int")
+    docs = marked.select("doc_id", F.when(F.col("quality") == 1, columns(good)).otherwise(columns(bad)).alias("counts"))
+    rules = quality_rules.fit_quality_rules(docs, marked)
+    assert rules.kept(np.array([good, bad], np.int64)).tolist() == [True, False]

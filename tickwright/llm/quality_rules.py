@@ -15,6 +15,8 @@ from tickwright.llm.text_statistics import COUNTS, SHARES, count_rows, shares
 
 RULES = ["symbols", "repeated_words", "distinct_words", "word_length", "capitals", "marks"]
 _COLUMNS = [SHARES.index(x) for x in RULES]
+#: Trees of the forest and rows that each is grown from.
+TREES, TREE_ROWS = 100, 256
 
 
 def base_failed(counts: np.ndarray, least_words: int = 50, most_repeated: int = 50) -> np.ndarray:
@@ -25,52 +27,80 @@ def base_failed(counts: np.ndarray, least_words: int = 50, most_repeated: int =
 
 class QualityRules:
     """Verdict on a text from its counts: the base rules and an anomaly score
-    under a threshold learnt from labelled texts."""
-
-    def __init__(self, counts: np.ndarray, good: np.ndarray, usual: float = 0.995):
-        fit = ~base_failed(counts)
-        rows, good = shares(counts[fit])[:, _COLUMNS], good[fit].astype(bool)
-        self.forest = None
-        if good.any() and not good.all():
-            # Values inside the range of good texts say nothing; only the excess over it is scored.
-            self.low, self.high = np.quantile(rows[good], [1 - usual, usual], axis=0)
-            self.forest = IsolationForest(self._excess(rows))
-            self.threshold = _best_threshold(self.forest.scores(self._excess(rows)), good)
-
-    def _excess(self, rows: np.ndarray) -> np.ndarray:
+    under a threshold.  ``low`` and ``high`` bound the usual range of each share;
+    without a forest the base rules decide alone."""
+
+    def __init__(self, low: np.ndarray | None = None, high: np.ndarray | None = None,
+                 forest: IsolationForest | None = None, threshold: float = 1.0):
+        self.low, self.high, self.forest, self.threshold = low, high, forest, threshold
+
+    def excess(self, counts: np.ndarray) -> np.ndarray:
+        """How far each share lies outside the usual range; values inside say nothing."""
+        rows = shares(counts)[:, _COLUMNS]
         return np.maximum(rows - self.high, 0) + np.minimum(rows - self.low, 0)
 
+    def scores(self, counts: np.ndarray) -> np.ndarray:
+        return self.forest.scores(self.excess(counts))
+
     def kept(self, counts: np.ndarray) -> np.ndarray:
         passed = ~base_failed(counts)
         if self.forest is not None:
-            passed &= self.forest.scores(self._excess(shares(counts)[:, _COLUMNS])) <= self.threshold
+            passed &= self.scores(counts) <= self.threshold
         return passed
 
 
-def _best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score that separates good from bad rows best, in shares of each."""
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    gain = np.cumsum(good) / good.sum() - np.cumsum(~good) / (~good).sum()
-    last = np.append(scores[1:] != scores[:-1], True)
-    best = int(np.argmax(np.where(last, gain, -1)))
+def _best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that separates good from bad rows best, in shares of each;
+    ``good`` and ``bad`` count the rows of each score, in ascending order."""
+    best = int(np.argmax(np.cumsum(good) / good.sum() - np.cumsum(bad) / bad.sum()))
     return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)
 
 
-def fit_quality_rules(counted: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityRules:
+def _usual_range(good: DataFrame, usual: float) -> np.ndarray:
+    """Lowest and highest usual value of each share over all rows of ``good``,
+    from how often each value occurs, to four decimals."""
+    @F.arrow_udf("array<bigint>")
+    def steps(column: pa.Array) -> pa.Array:
+        return pa.array(list(np.round(shares(count_rows(column))[:, _COLUMNS] * 10_000).astype(np.int64)), pa.list_(pa.int64()))
+    seen = good.select(F.posexplode(steps("counts")).alias("share", "step")).groupBy("share", "step").count()
+    running = seen.withColumns({"upto": F.expr("sum(count) over (partition by share order by step)"),
+                                "total": F.expr("sum(count) over (partition by share)")})
+    found = running.groupBy("share").agg(*(F.min(F.when(F.col("upto") >= F.col("total") * F.lit(q), F.col("step"))) for q in (1 - usual, usual)))
+    return np.array([r[1:] for r in found.orderBy("share").collect()], float).T / 10_000
+
+
+def fit_quality_rules(counted: DataFrame, labels: DataFrame, usual: float = 0.995) -> QualityRules:
     """Rules learnt from ``counted`` (doc_id, counts) and ``labels`` (doc_id,
     quality: 1 good, 0 bad).
 
-    At most ``sample`` labelled rows are used, chosen by a hash of doc_id.
-    Null labels are ignored.  Unless both kinds are labelled, the base rules
-    decide alone.
+    The usual range and the threshold come from all labelled rows.  Each tree of
+    the forest is grown, as the method wants it, from a few rows of its own,
+    drawn from all of them by a hash of doc_id.  Null labels are ignored.
+    Unless both kinds are labelled, the base rules decide alone.
     """
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = stored(counted.select("doc_id", "counts").join(known, "doc_id").withColumn("place", uniform(F.col("doc_id"))), "labelled")
+    @F.arrow_udf("boolean")
+    def passes(column: pa.Array) -> pa.Array:
+        return pa.array(~base_failed(count_rows(column)))
+
+    known = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    rows = stored(counted.select("doc_id", "counts").where(passes("counts")).join(known, "doc_id"), "labelled")
+    n, n_good = rows.agg(F.count("*"), F.count_if("good")).first()
+    if not 0 < n_good < n:
+        return QualityRules()
+    rules = QualityRules(*_usual_range(rows.where("good"), usual))
     # Places are spread evenly, so hardly more rows than needed lie below this one.
-    rows = labelled.where(F.col("place") < 1.2 * sample / max(1, labelled.count())).orderBy("place", "doc_id").limit(sample).toPandas()
-    counts = np.array(rows["counts"].tolist(), np.int64).reshape(len(rows), len(COUNTS))
-    return QualityRules(counts, rows["quality"].to_numpy() == 1)
+    wanted = TREES * TREE_ROWS
+    drawn = (rows.withColumn("place", uniform(F.col("doc_id"))).where(F.col("place") < 1.2 * wanted / n)
+             .orderBy("place", "doc_id").limit(wanted).select("counts").toPandas())
+    rules.forest = IsolationForest(rules.excess(np.array(drawn["counts"].tolist(), np.int64)), TREES, TREE_ROWS)
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(np.round(rules.scores(count_rows(column)), 5))
+    found = (rows.groupBy(score("counts").alias("score")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+             .orderBy("score").toPandas())
+    rules.threshold = _best_threshold(*(found[c].to_numpy(float) for c in ("score", "good", "bad")))
+    return rules
 
 
 def verdict(rules: QualityRules, counts: Column) -> Column:
