@@ -337,3 +337,10 @@ def test_quality_rules_learn_from_every_labelled_text(spark):
     docs = marked.select("doc_id", F.when(F.col("quality") == 1, columns(good)).otherwise(columns(bad)).alias("counts"))
     rules = quality_rules.fit_quality_rules(docs, marked)
     assert rules.kept(np.array([good, bad], np.int64)).tolist() == [True, False]
+
+
+def test_buckets_tie_all_members_of_different_families(spark):
+    """However many rows of a bucket lie between two of them."""
+    rows = [(1, i, 0 if 0 < i < 39 else i + 100) for i in range(40)] + [(2, i, 7) for i in range(5)]
+    found = near_duplicates._ties_across_families(spark.createDataFrame(rows, "key bigint, doc_id bigint, family bigint"))
+    assert {tuple(sorted(r)) for r in found.collect()} == {(i, j) for i in range(40) for j in range(i + 1, 40) if i == 0 or j == 39}

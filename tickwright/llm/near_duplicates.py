@@ -14,7 +14,9 @@ of two sets are equal with a probability that rises with their similarity.
    near copies of each other.  So buckets are sorted by further registers, which
    brings near copies side by side, and neighbours from different families are
    tied and compared in the same way.
-4. Within a family every pair is compared on the full shingle sets, by blocked
+4. Where a bucket still holds several families, every two of its members from
+   different families are compared, so no tie depends on the order of a bucket.
+5. Within a family every pair is compared on the full shingle sets, by blocked
    matrix products.  Only a spanning set of the links leaves the task.
 
 Buckets are dealt out by ranges of their sorted rows, so one that holds a large
@@ -161,6 +163,18 @@ def _ties_to_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         kept = [c[-NEIGHBOURS:] for c in columns]
 
 
+def _ties_across_families(rows: DataFrame) -> DataFrame:
+    """Ties of every two rows of a bucket that belong to different families."""
+    mixed = stored(rows.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+                   .where("low <> high").select("key"), "mixed-buckets")
+    members = stored(rows.join(mixed, "key").select("key", "doc_id", "family"), "mixed-members")
+    # One of the two is always outside the most common family, so a large family meets only the others.
+    others = members.join(members.groupBy("key").agg(F.mode("family").alias("main")), "key").where("family <> main").select(
+        "key", F.col("doc_id").alias("other"), F.col("family").alias("other_family"))
+    return members.join(others, "key").where("family <> other_family").select(
+        F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+
+
 def _similar_ties(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,15 +200,21 @@ def _families(sketches: DataFrame, percent: int) -> DataFrame:
         return rows.select("doc_id", "sketch", "family").mapInArrow(
             _band_rows, "key bigint, place bigint, doc_id bigint, family bigint")
 
+    def with_family(found: DataFrame) -> DataFrame:
+        return sketches.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "family", F.coalesce("component", "doc_id"))
+
     first = connected_components(similar(
         banded(sketches.withColumn("family", F.col("doc_id"))).select("key", "doc_id")
         .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
         .mapInArrow(_ties_to_first, "a bigint, b bigint")))
-    placed = sketches.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "family", F.coalesce("component", "doc_id"))
-    further = similar(banded(placed).repartitionByRange("key", "place").sortWithinPartitions("key", "place")
+    further = similar(banded(with_family(first)).repartitionByRange("key", "place").sortWithinPartitions("key", "place")
                       .mapInArrow(_ties_to_neighbours, "a bigint, b bigint"))
-    return connected_components(further.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    second = connected_components(further.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    rest = stored(similar(_ties_across_families(banded(with_family(second)))), "ties")
+    if rest.isEmpty():
+        return second
+    return connected_components(rest.unionByName(second.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
