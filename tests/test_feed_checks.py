@@ -41,6 +41,13 @@ def test_stale_runs_match_direct_scan(spark):
     assert got == sorted(want)
 
 
+def test_single_days_are_runs_when_asked_for(spark):
+    rows, df = _staging(spark)
+    every, longer = stale_price_runs(df, 1), stale_price_runs(df, 2)
+    assert sum(r.days for r in every.collect()) == len(rows)
+    assert sorted(longer.collect()) == sorted(every.where("days > 1").collect())
+
+
 def test_adjustment_breaks_match_direct_scan(spark):
     rows, df = _staging(spark)
     got = {(r.ticker, r.price_date): r.change for r in adjustment_breaks(df, 0.005).collect()}

@@ -15,10 +15,13 @@ def stale_price_runs(staging: DataFrame, min_days: int = 3) -> DataFrame:
     the same close: a feed that stopped updating.  Islands are found with
     the difference of two row numbers, without self-joins."""
     w = Window.partitionBy("ticker").orderBy("price_date")
-    prev = F.lag("close_price").over(w)
+    close, prev, following = F.col("close_price"), F.lag("close_price").over(w), F.lead("close_price").over(w)
     marked = staging.select("ticker", "price_date", "close_price",
-                            F.when(prev.eqNullSafe(F.col("close_price")), 0).otherwise(1).alias("__new"))
+                            F.when(prev.eqNullSafe(close), 0).otherwise(1).alias("__new"),
+                            following.eqNullSafe(close).alias("__goes_on"))
     runs = marked.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if min_days > 1:  # Most days are runs of their own; they need no group.
+        runs = runs.where("__new = 0 or __goes_on")
     grouped = runs.groupBy("ticker", "__run").agg(
         F.min("price_date").alias("run_start"), F.max("price_date").alias("run_end"),
         F.count(F.lit(1)).alias("days"), F.first("close_price").alias("close_price"))
