@@ -52,8 +52,7 @@ def release_marts(raw: DataFrame, sector_rules: DataFrame, target: str, as_of: s
 
     companies = write("dim_company", marts.dim_company(scd2.backdate_first_versions(history, DEFAULT_INITIAL_VALID_FROM), as_of))
     days = write("dim_date", marts.dim_date(spark))
-    fact = marts.fact_daily_prices(staging.build_staging(usable), companies)
-    prices = write("fct_daily_prices", fact.repartitionByRange("price_date", "ticker").sortWithinPartitions("price_date", "ticker"))
+    prices = write("fct_daily_prices", marts.fact_in_day_order(staging.staged_rows(usable), companies))
     quality.reported(quality.quality_report(usable, companies, days, prices), gate=True)
     VersionedTable(spark, target).commit_path(folder, {"as_of": as_of})
     return published_marts(spark, target)
