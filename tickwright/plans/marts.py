@@ -109,7 +109,8 @@ def build_fct_daily_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_
     and sorted by (price_date, ticker) so date-range and ticker filters skip
     files and row groups."""
     store = VersionedTable(spark, store_path or new_dir(spark, "fct_daily_prices"))
-    store.commit(Warehouse(spark, root, as_of).fact, sort_by=FACT_ORDER)
+    wh = Warehouse(spark, root, as_of)
+    store.commit(marts.fact_in_day_order(wh.staged_rows, wh.dim_company))
     return store.read(S.struct(S.FACT_DDL))
 
 
