@@ -16,7 +16,6 @@ from tickwright.workspace import VersionedTable, new_dir
 log = logging.getLogger(__name__)
 
 STAGING_VIEW = "stg_stock_prices"
-FACT_ORDER = ["price_date", "ticker"]
 
 
 def build_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +133,7 @@ def materialize_marts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     cal = VersionedTable(spark, f"{target}/dim_date")
     cal.commit(marts.dim_date(spark), sort_by=["date_key"], partitions=1)
     fact = VersionedTable(spark, f"{target}/fct_daily_prices")
-    fact.commit(marts.fact_daily_prices(wh.staging, dim_df), sort_by=FACT_ORDER)
+    fact.commit(marts.fact_in_day_order(wh.staged_rows, dim_df))
     built = {"dim_company_snapshot": hist_df} if with_history else {}
     return {**built, "dim_company": dim_df,
             "dim_date": cal.read(S.struct(S.DIM_DATE_DDL)),
