@@ -56,17 +56,20 @@ def _best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> fl
     return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)
 
 
-def _usual_range(good: DataFrame, usual: float) -> np.ndarray:
-    """Lowest and highest usual value of each share over all rows of ``good``,
-    from how often each value occurs, to four decimals."""
+def _usual_range(good: DataFrame, n: int, usual: float) -> np.ndarray:
+    """Lowest and highest usual value of each share over all ``n`` rows of
+    ``good``, from how often each value occurs, to six decimals."""
     @F.arrow_udf("array<bigint>")
     def steps(column: pa.Array) -> pa.Array:
-        return pa.array(list(np.round(shares(count_rows(column))[:, _COLUMNS] * 10_000).astype(np.int64)), pa.list_(pa.int64()))
+        return pa.array(list(np.round(shares(count_rows(column))[:, _COLUMNS] * 1e6).astype(np.int64)), pa.list_(pa.int64()))
     seen = good.select(F.posexplode(steps("counts")).alias("share", "step")).groupBy("share", "step").count()
-    running = seen.withColumns({"upto": F.expr("sum(count) over (partition by share order by step)"),
-                                "total": F.expr("sum(count) over (partition by share)")})
-    found = running.groupBy("share").agg(*(F.min(F.when(F.col("upto") >= F.col("total") * F.lit(q), F.col("step"))) for q in (1 - usual, usual)))
-    return np.array([r[1:] for r in found.orderBy("share").collect()], float).T / 10_000
+    running = seen.withColumn("upto", F.expr("sum(count) over (partition by share order by step)"))
+    # Each end lies between the values of two neighbouring rows.
+    ends = np.array([1 - usual, usual]) * (n - 1)
+    places = [int(f(x)) for f in (np.floor, np.ceil) for x in ends]
+    found = running.groupBy("share").agg(*(F.min(F.when(F.col("upto") > F.lit(k), F.col("step"))).alias(f"v{i}") for i, k in enumerate(places)))
+    below, above = np.array([r[1:] for r in found.orderBy("share").collect()], float).T.reshape(2, 2, -1) / 1e6
+    return below + (above - below) * (ends % 1)[:, None]
 
 
 def fit_quality_rules(counted: DataFrame, labels: DataFrame, usual: float = 0.995) -> QualityRules:
@@ -87,7 +90,7 @@ def fit_quality_rules(counted: DataFrame, labels: DataFrame, usual: float = 0.99
     n, n_good = rows.agg(F.count("*"), F.count_if("good")).first()
     if not 0 < n_good < n:
         return QualityRules()
-    rules = QualityRules(*_usual_range(rows.where("good"), usual))
+    rules = QualityRules(*_usual_range(rows.where("good"), n_good, usual))
     # Places are spread evenly, so hardly more rows than needed lie below this one.
     wanted = TREES * TREE_ROWS
     drawn = (rows.withColumn("place", uniform(F.col("doc_id"))).where(F.col("place") < 1.2 * wanted / n)
@@ -96,7 +99,7 @@ def fit_quality_rules(counted: DataFrame, labels: DataFrame, usual: float = 0.99
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(np.round(rules.scores(count_rows(column)), 5))
+        return pa.array(np.round(rules.scores(count_rows(column)), 6))
     found = (rows.groupBy(score("counts").alias("score")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
              .orderBy("score").toPandas())
     rules.threshold = _best_threshold(*(found[c].to_numpy(float) for c in ("score", "good", "bad")))
