@@ -339,8 +339,30 @@ def test_quality_rules_learn_from_every_labelled_text(spark):
     assert rules.kept(np.array([good, bad], np.int64)).tolist() == [True, False]
 
 
-def test_buckets_tie_all_members_of_different_families(spark):
-    """However many rows of a bucket lie between two of them."""
-    rows = [(1, i, 0 if 0 < i < 39 else i + 100) for i in range(40)] + [(2, i, 7) for i in range(5)]
-    found = near_duplicates._ties_across_families(spark.createDataFrame(rows, "key bigint, doc_id bigint, family bigint"))
-    assert {tuple(sorted(r)) for r in found.collect()} == {(i, j) for i in range(40) for j in range(i + 1, 40) if i == 0 or j == 39}
+@pytest.mark.parametrize("block", [8192, 15])
+def test_buckets_tie_all_members_of_different_families(spark, monkeypatch, block):
+    """However many rows of a bucket lie between two of them, and in whichever
+    parts of it: each bucket holds another pair of alike rows."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", block)
+    rng = np.random.default_rng(3)
+    pairs = [(i, j) for i in range(40) for j in range(i + 1, 40) if i == 0 or j == 39]
+    rows, sketches = [(-1, -i, 7) for i in range(1, 6)], [(-i, 500, b"\0" * 512) for i in range(1, 6)]
+    for key, (a, b) in enumerate(pairs):
+        registers = rng.integers(0, 2 ** 16, (40, near_duplicates.REGISTERS), dtype=np.uint16)
+        registers[b] = registers[a]
+        rows += [(key, 40 * key + i, -8 if 0 < i < 39 else 40 * key + i) for i in range(40)]
+        sketches += [(40 * key + i, 500, registers[i].tobytes()) for i in range(40)]
+    found = near_duplicates._ties_across_families(
+        spark.createDataFrame(rows, "key bigint, doc_id bigint, family bigint"),
+        spark.createDataFrame(sketches, "doc_id bigint, n_shingles bigint, sketch binary"), 0.73)
+    assert {tuple(sorted(r)) for r in found.collect()} == {(40 * key + i, 40 * key + j) for key, (i, j) in enumerate(pairs)}
+
+
+def test_ties_of_a_large_group_grow_with_its_members(spark):
+    """However many pairs of its rows are alike, one tie joins each family."""
+    sketch = lambda x: np.full(near_duplicates.REGISTERS, x, np.uint16).tobytes()
+    rows = [(1, i, 0 if i < 300 else i) for i in range(600)]
+    found = near_duplicates._ties_across_families(
+        spark.createDataFrame(rows, "key bigint, doc_id bigint, family bigint"),
+        spark.createDataFrame([(i, 500, sketch(5)) for i in range(600)], "doc_id bigint, n_shingles bigint, sketch binary"), 0.73)
+    assert found.count() == 300

@@ -11,12 +11,10 @@ of two sets are equal with a probability that rises with their similarity.
    ties clearly below the wanted similarity are dropped, the rest gather
    representatives into families.
 3. The smallest one of a bucket may be only loosely like two others that are
-   near copies of each other.  So buckets are sorted by further registers, which
-   brings near copies side by side, and neighbours from different families are
-   tied and compared in the same way.
-4. Where a bucket still holds several families, every two of its members from
-   different families are compared, so no tie depends on the order of a bucket.
-5. Within a family every pair is compared on the full shingle sets, by blocked
+   near copies of each other.  So where a bucket holds several families, all of
+   its members from different families are compared inside tasks, in blocks of
+   bounded size; only ties that join two families leave a task.
+4. Within a family every pair is compared on the full shingle sets, by blocked
    matrix products.  Only a spanning set of the links leaves the task.
 
 Buckets are dealt out by ranges of their sorted rows, so one that holds a large
@@ -26,7 +24,8 @@ part of all documents spreads over many tasks.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +42,15 @@ BANDS, BAND_WIDTH = 64, 8
 #: Ties estimated this far below the wanted similarity are dropped; it is five
 #: standard deviations of the estimate.
 TIE_MARGIN = 0.12
-#: Each row of a sorted bucket is held against this many rows before it, and tied
-#: to those that agree in at least so many of the eight registers of its order.
-NEIGHBOURS, AGREEING = 4, 4
+#: Sketches of a part of a large bucket, and pairs of them compared at once.
+BLOCK_SKETCHES, PAIRS = 8192, 1 << 15
 #: Documents and shingles that one comparison task holds of a large family.
 BLOCK_DOCS, BLOCK_SHINGLES = 768, 1_500_000
 
 _RNG = np.random.default_rng(20240517)
 _FACTORS = _RNG.integers(0, 2 ** 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RNG.integers(0, 2 ** 32, REGISTERS, dtype=np.uint32)
-#: Registers of each band's key, then the eight that order its buckets.
-_BAND_REGISTERS = np.stack([_RNG.choice(REGISTERS, BAND_WIDTH + 8, replace=False) for _ in range(BANDS)])
+_BAND_REGISTERS = np.stack([_RNG.choice(REGISTERS, BAND_WIDTH, replace=False) for _ in range(BANDS)])
 _BAND_FACTORS = _RNG.integers(0, 2 ** 63, BAND_WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,13 +69,14 @@ def _spacing(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE)
 
 
-def estimate_similarity(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of pairs of sketches (rows) of sets of
-    known sizes, from how many registers are larger, smaller and equal."""
+def _likelihood(one: np.ndarray, two: np.ndarray, n_one: np.ndarray,
+                n_two: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """Log-likelihood of a Jaccard similarity for each pair of sketches (rows) of
+    sets of known sizes, from how many registers are larger, smaller and equal;
+    and the greatest similarity that the sizes allow."""
     above, below = (one > two).sum(axis=1), (one < two).sum(axis=1)
     equal = one.shape[1] - above - below
     share = n_one / (n_one + n_two)
-    low, high = np.zeros(len(share)), np.minimum(share / (1 - share), (1 - share) / share)
 
     def likelihood(j: np.ndarray) -> np.ndarray:
         more = _spacing(np.maximum(share - (1 - share) * j, 0))
@@ -86,6 +84,13 @@ def estimate_similarity(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_t
         logs = [np.log(np.maximum(p, 1e-12)) for p in (more, less, 1 - more - less)]
         return above * logs[0] + below * logs[1] + equal * logs[2]
 
+    return likelihood, np.minimum(share / (1 - share), (1 - share) / share)
+
+
+def estimate_similarity(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndarray) -> np.ndarray:
+    """Most likely Jaccard similarity of pairs of sketches of sets of known sizes."""
+    likelihood, high = _likelihood(one, two, n_one, n_two)
+    low = np.zeros(len(high))
     for _ in range(28):
         a, b = low + (high - low) / 3, high - (high - low) / 3
         up = likelihood(a) < likelihood(b)
@@ -93,6 +98,13 @@ def estimate_similarity(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_t
     return (low + high) / 2
 
 
+def alike(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndarray, least: float) -> np.ndarray:
+    """Whether the estimate of each pair is at least ``least``: the likelihood has
+    one peak, which lies further up where it still rises."""
+    likelihood, high = _likelihood(one, two, n_one, n_two)
+    return (high >= least) & (likelihood(least) >= likelihood(least - 1e-5))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, sketches = [], [], []
@@ -122,10 +134,8 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for factor, register in zip(_BAND_FACTORS, chosen):
                 key = (key + registers[:, register]) * factor
                 key ^= key >> np.uint64(29)
-            place = np.ascontiguousarray(registers[:, chosen[BAND_WIDTH:]].astype(np.uint8)).view(np.int64)[:, 0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(place), batch.column("doc_id"), batch.column("family")],
-                ["key", "place", "doc_id", "family"])
+                [pa.array(key.view(np.int64)), batch.column("doc_id"), batch.column("family")], ["key", "doc_id", "family"])
 
 
 def _ties(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -146,33 +156,67 @@ def _ties_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _ties(ids[first != ids], first[first != ids])
 
 
-def _ties_to_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties of near rows of a bucket that belong to different families, in rows
-    sorted by bucket and place."""
-    kept = [np.empty(0, np.int64)] * 4
-    for batch in batches:
-        old = len(kept[0])
-        columns = [np.r_[k, batch.column(c).to_numpy()] for k, c in zip(kept, ("key", "place", "doc_id", "family"))]
-        keys, places, ids, families = columns
-        for step in range(1, NEIGHBOURS + 1):
-            new = np.arange(max(old, step), len(keys))
-            new = new[(keys[new] == keys[new - step]) & (families[new] != families[new - step])]
-            agree = (places[new].view(np.uint8) == places[new - step].view(np.uint8)).reshape(-1, 8).sum(axis=1)
-            new = new[agree >= AGREEING]
-            yield _ties(ids[new], ids[new - step])
-        kept = [c[-NEIGHBOURS:] for c in columns]
-
-
-def _ties_across_families(rows: DataFrame) -> DataFrame:
-    """Ties of every two rows of a bucket that belong to different families."""
-    mixed = stored(rows.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
-                   .where("low <> high").select("key"), "mixed-buckets")
-    members = stored(rows.join(mixed, "key").select("key", "doc_id", "family"), "mixed-members")
-    # One of the two is always outside the most common family, so a large family meets only the others.
-    others = members.join(members.groupBy("key").agg(F.mode("family").alias("main")), "key").where("family <> main").select(
-        "key", F.col("doc_id").alias("other"), F.col("family").alias("other_family"))
-    return members.join(others, "key").where("family <> other_family").select(
-        F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+def _joining_ties(ids: np.ndarray, families: np.ndarray, sizes: np.ndarray, registers: np.ndarray,
+                  least: float) -> list[tuple[int, int]]:
+    """Ties between alike rows of a bucket that join its families; rows whose
+    families a tie has joined are not compared again."""
+    families, ties = families.copy(), []
+    names, counts = np.unique(families, return_counts=True)
+    # One of two rows is always outside the most common family.
+    outside = np.flatnonzero(families != names[counts.argmax()])
+    step = max(1, PAIRS // len(ids))
+    for start in range(0, len(outside), step):
+        rows = outside[start:start + step]
+        one, two = np.nonzero(families[rows, None] != families)
+        one = rows[one]
+        found = alike(registers[one], registers[two], sizes[one], sizes[two], least)
+        for i, j in zip(one[found], two[found]):
+            if families[i] != families[j]:
+                ties.append((ids[i], ids[j]))
+                families[families == families[i]] = families[j]
+    return ties
+
+
+def _ties_in_buckets(least: float):
+    """Joining ties of each bucket, in rows sorted by bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                new = [*(batch.column(c).to_numpy() for c in ("key", "part", "doc_id", "family", "n_shingles")),
+                       _registers(batch.column("sketch"))]
+                held = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+            if held is None:
+                continue
+            keys, parts, *rows = held
+            ends = np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
+            # The last bucket may go on in the next batch.
+            bounds = np.r_[0, ends, [len(keys)] if batch is None else []].astype(int)
+            ties = [t for a, b in zip(bounds, bounds[1:]) for t in _joining_ties(*(r[a:b] for r in rows), least)]
+            held = [column[bounds[-1]:] for column in held]
+            if ties:
+                yield _ties(*np.array(ties, np.int64).T)
+    return run
+
+
+def _in_parts(rows: DataFrame, node: str) -> DataFrame:
+    """``rows`` of groups that are cut into ``parts`` by a hash of ``node``, once
+    for each pair of parts (column ``part``), so that all rows of a group meet."""
+    return rows.withColumn("own", F.expr(f"cast(pmod(xxhash64({node}), parts) as int)")).withColumn("part", F.expr(
+        "explode(case when parts = 1 then array(0) else transform(filter(sequence(0, parts - 1), x -> x <> own),"
+        " x -> least(x, own) * parts + greatest(x, own)) end)"))
+
+
+def _ties_across_families(rows: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Ties of alike rows of a bucket that belong to different families, as many
+    as it takes to join these families."""
+    mixed = stored(rows.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"),
+                                           F.ceil(F.count("*") / F.lit(BLOCK_SKETCHES)).cast("int").alias("parts"))
+                   .where("low <> high").select("key", "parts"), "mixed-buckets")
+    members = stored(_in_parts(rows.join(mixed, "key"), "doc_id").select("key", "part", "doc_id", "family"), "mixed-members")
+    return (members.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
+            .repartition("key", "part").sortWithinPartitions("key", "part")
+            .mapInArrow(_ties_in_buckets(least), "a bigint, b bigint"))
 
 
 def _similar_ties(least: float):
@@ -180,10 +224,9 @@ def _similar_ties(least: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = estimate_similarity(
-                _registers(batch.column("sketch_a")), _registers(batch.column("sketch_b")),
-                batch.column("n_a").to_numpy().astype(float), batch.column("n_b").to_numpy().astype(float))
-            yield batch.select(["a", "b"]).filter(pa.array(found >= least))
+            found = alike(_registers(batch.column("sketch_a")), _registers(batch.column("sketch_b")),
+                          batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), least)
+            yield batch.select(["a", "b"]).filter(pa.array(found))
     return run
 
 
@@ -192,29 +235,21 @@ def _families(sketches: DataFrame, percent: int) -> DataFrame:
     def side(x: str) -> DataFrame:
         return sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
 
-    def similar(ties: DataFrame) -> DataFrame:
-        return ties.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(
-            _similar_ties(percent / 100 - TIE_MARGIN), "a bigint, b bigint")
-
     def banded(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", "sketch", "family").mapInArrow(
-            _band_rows, "key bigint, place bigint, doc_id bigint, family bigint")
-
-    def with_family(found: DataFrame) -> DataFrame:
-        return sketches.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "family", F.coalesce("component", "doc_id"))
-
-    first = connected_components(similar(
-        banded(sketches.withColumn("family", F.col("doc_id"))).select("key", "doc_id")
-        .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-        .mapInArrow(_ties_to_first, "a bigint, b bigint")))
-    further = similar(banded(with_family(first)).repartitionByRange("key", "place").sortWithinPartitions("key", "place")
-                      .mapInArrow(_ties_to_neighbours, "a bigint, b bigint"))
-    second = connected_components(further.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-    rest = stored(similar(_ties_across_families(banded(with_family(second)))), "ties")
+        return rows.select("doc_id", "sketch", "family").mapInArrow(_band_rows, "key bigint, doc_id bigint, family bigint")
+
+    least = percent / 100 - TIE_MARGIN
+    ties = (banded(sketches.withColumn("family", F.col("doc_id"))).select("key", "doc_id")
+            .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+            .mapInArrow(_ties_to_first, "a bigint, b bigint").distinct())
+    first = connected_components(ties.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+        _similar_ties(least), "a bigint, b bigint"))
+    with_family = sketches.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "family", F.coalesce("component", "doc_id"))
+    rest = stored(_ties_across_families(banded(with_family), sketches, least), "ties")
     if rest.isEmpty():
-        return second
-    return connected_components(rest.unionByName(second.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        return first
+    return connected_components(rest.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -293,11 +328,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     parts = sized.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / F.lit(BLOCK_DOCS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))).cast("int").alias("parts"))
     # A family too large for one task is cut into parts; each pair of parts meets in a task.
-    members = (families.join(parts, "component")
-               .withColumn("own", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
-               .withColumn("part", F.expr(
-                   "explode(case when parts = 1 then array(0) else transform(filter(sequence(0, parts - 1), x -> x <> own),"
-                   " x -> least(x, own) * parts + greatest(x, own)) end)"))
+    members = (_in_parts(families.join(parts, "component"), "node")
                .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "part"))
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     links = (texts.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
