@@ -1,11 +1,12 @@
 import datetime as dt
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickwright import workspace
-from tickwright.workspace import PartitionedStore, finish_swaps, replace_files
+from tickwright.workspace import PartitionedStore, VersionedTable, finish_swaps, replace_files
 
 
 def test_partitioned_commit_rewrites_only_touched_partitions(spark):
@@ -28,6 +29,20 @@ def test_partitioned_commit_rewrites_only_touched_partitions(spark):
     assert PartitionedStore(spark, store.log.path, F.lit(""), "month").meta().get("step") is None
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_keys_that_come_back_each_day_are_not_stored_in_every_row(spark, tmp_path, partitioned):
+    tickers, days = 40_000, 4
+    rows = spark.range(0, tickers * days, 1, 1).select(
+        F.floor(F.col("id") / tickers).alias("day"), F.md5((F.col("id") % tickers).cast("string")).alias("company_key"))
+    if partitioned:
+        PartitionedStore(spark, str(tmp_path), F.lit("2024-01"), "month").commit({"t": (rows, None)}, in_place=True)
+    else:
+        VersionedTable(spark, str(tmp_path)).commit(rows)
+    groups = [g for f in tmp_path.rglob("data/**/*.parquet") for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]
+    assert sum(g.num_rows for g in groups) == tickers * days
+    assert sum(g.column(1).total_compressed_size for g in groups) < 8 * tickers * days
+
+
 @pytest.mark.parametrize("whole_folders", [True, False], ids=["folders", "files"])
 def test_interrupted_replacement_ends_with_all_new_rows(spark, tmp_path, monkeypatch, whole_folders):
     monkeypatch.setattr(workspace, "_moves_folders", lambda fs: whole_folders)

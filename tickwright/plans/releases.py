@@ -17,7 +17,7 @@ from tickwright.plans.ingest import _PAGE_SYMBOLS, DEFAULT_EXTRACT_AS_OF, DEFAUL
 from tickwright.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tickwright.sources import html
 from tickwright.sources.batches import read_batches
-from tickwright.workspace import VersionedTable, new_dir, replace_files
+from tickwright.workspace import PARQUET_OPTIONS, VersionedTable, new_dir, replace_files
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def release_marts(raw: DataFrame, sector_rules: DataFrame, target: str, as_of: s
                                   as_of, check_as_of=False)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{name}")
         return spark.read.schema(MART_DDL[name]).parquet(f"{folder}/{name}")
 
     companies = write("dim_company", marts.dim_company(scd2.backdate_first_versions(history, DEFAULT_INITIAL_VALID_FROM), as_of))
